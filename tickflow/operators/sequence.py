@@ -10,8 +10,8 @@ summary table:
 * :func:`previous_values` - ``lag`` across bucket boundaries.
 * :func:`running_sum` / :func:`sequence_index` - prefix sums and 0-based
   positions per key.
-* :func:`rows_window` - aggregates over the last *n* rows per key, using
-  position-based chunks that overlap by ``n - 1`` rows.
+* :func:`rows_window` - window functions over the last *n* rows per key,
+  using position-based chunks that overlap by *n* rows.
 * :func:`time_window` - aggregates over a trailing time range, each row also
   visiting the next time bucket as context.
 * :func:`fill_forward` - carry the last non-NULL value forward.
@@ -131,31 +131,33 @@ def rows_window(
     df: DataFrame,
     keys: list[str],
     seq: str,
-    width: int,
+    lookback: int,
     aggregates: dict[str, callable],
     chunk: int = 1 << 16,
 ) -> DataFrame:
-    """Aggregate over the last ``width`` rows per key (current row included).
+    """Window functions that see at most ``lookback`` earlier rows per key.
 
     ``seq`` is a 0-based position per key (see :func:`sequence_index`).  Rows
-    are cut into chunks of ``chunk`` positions; the last ``width - 1`` rows of
-    each chunk are copied into the next one as context, so every window is
-    complete inside one chunk.  ``aggregates`` maps an output name to a
-    function of a window spec returning a column.  ``width`` must not exceed
-    ``chunk``.
+    are cut into chunks of ``chunk`` positions; the last ``lookback`` rows of
+    each chunk are copied into the next one as context, so every frame that
+    reaches back at most ``lookback`` rows is complete inside one chunk.
+    ``aggregates`` maps an output name to a function of the window spec
+    (partitioned and ordered, no frame) that returns a column; it sets its own
+    frame within the lookback.
     """
-    if width > chunk:
-        raise ValueError("width must not exceed chunk")
+    if lookback > chunk:
+        raise ValueError("lookback must not exceed chunk")
     c = _tmp("chunk")
     ctx = _tmp("context")
-    own = df.withColumn(c, F.floor(F.col(seq) / chunk)).withColumn(ctx, F.lit(False))
-    halo = (
-        df.where(F.col(seq) % chunk >= chunk - (width - 1))
-        .withColumn(c, F.floor(F.col(seq) / chunk) + 1)
-        .withColumn(ctx, F.lit(True))
-    ) if width > 1 else None
-    rows = own.unionByName(halo) if halo is not None else own
-    w = Window.partitionBy(*keys, c).orderBy(seq).rowsBetween(-(width - 1), 0)
+    rows = df.withColumn(c, F.floor(F.col(seq) / chunk)).withColumn(ctx, F.lit(False))
+    if lookback > 0:
+        halo = (
+            df.where(F.col(seq) % chunk >= chunk - lookback)
+            .withColumn(c, F.floor(F.col(seq) / chunk) + 1)
+            .withColumn(ctx, F.lit(True))
+        )
+        rows = rows.unionByName(halo)
+    w = Window.partitionBy(*keys, c).orderBy(seq)
     out = rows.select("*", *[fn(w).alias(name) for name, fn in aggregates.items()])
     return out.where(~F.col(ctx)).drop(c, ctx)
 
