@@ -11,6 +11,7 @@ many tasks.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -488,3 +489,128 @@ def heavy_hitter_keys(spark: SparkSession, tables: str, k: int = 10) -> DataFram
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# ---- exponentially weighted volatility ----------------------------------
+
+
+def ewma_volatility(spark: SparkSession, tables: str, decay: float = 0.94) -> DataFrame:
+    """Exponentially weighted volatility of returns: ``v = decay v' + (1 - decay) r^2``.
+
+    The recursion starts at the first squared return.  Unrolled, ``v_t`` is a
+    sum of ``a_i decay^(t - i)`` over earlier returns, so it is a running sum
+    once each term is scaled by ``decay^-i``.  Each symbol's returns are cut
+    into chunks of ``h`` positions, computed in parallel, and each chunk also
+    sees the ``h`` returns before it; older terms weigh less than
+    ``decay^h <= 1e-40`` and vanish in double precision.  The scale factors stay
+    below 1e80, and the sum has only positive terms, so there is no
+    cancellation.
+    """
+    h = max(1, math.ceil(40 / -math.log10(decay)))
+    r = returns(ticks(spark, tables)).select("symbol", "tick_time", "log_return")
+    idx = sequence_index(r, ["symbol"], ["tick_time"], hour_bucket(), "n")
+    sq = F.col("log_return") * F.col("log_return")
+    prepared = idx.select(
+        "symbol", "tick_time", "n", F.when(F.col("n") == 0, sq).otherwise((1 - decay) * sq).alias("a")
+    )
+    own = prepared.withColumn("part", F.floor(F.col("n") / h)).withColumn("context", F.lit(False))
+    ahead = prepared.withColumn("part", F.floor(F.col("n") / h) + 1).withColumn("context", F.lit(True))
+    rows = own.unionByName(ahead)
+    j = F.col("n") - (F.col("part") * h - h)
+    w = Window.partitionBy("symbol", "part").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    scaled = F.sum(F.col("a") * F.pow(F.lit(decay), -j)).over(w)
+    v = F.pow(F.lit(decay), j) * scaled
+    out = rows.select("symbol", "tick_time", "context", F.sqrt(v).alias("ewma_vol"))
+    return out.where(~F.col("context")).select("symbol", "tick_time", "ewma_vol")
+
+
+# ---- hourly returns across the most-traded assets -----------------------
+
+
+def most_traded(t: DataFrame, k: int) -> list[str]:
+    """The ``k`` symbols with most ticks, ties by symbol; at most ``k`` names reach the driver."""
+    top = t.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), F.col("symbol").asc()).limit(k)
+    return sorted(row.symbol for row in top.collect())
+
+
+def hourly_returns(t: DataFrame, symbols: list[str]) -> DataFrame:
+    """``(symbol, hour, r)``: log return of the hourly close against the previous hour's close."""
+    closes = (
+        t.where(F.col("symbol").isin(symbols) & usable() & (F.col("priceUsd") > 0))
+        .groupBy("symbol", F.date_trunc("hour", "tick_time").alias("hour"))
+        .agg(F.max_by("priceUsd", "tick_time").alias("close"))
+    )
+    prev = closes.select("symbol", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("close").alias("prev_close"))
+    return closes.join(prev, ["symbol", "hour"]).select("symbol", "hour", F.log(F.col("close") / F.col("prev_close")).alias("r"))
+
+
+def _wide_returns(t: DataFrame, symbols: list[str]) -> DataFrame:
+    return hourly_returns(t, symbols).groupBy("hour").pivot("symbol", symbols).agg(F.first("r"))
+
+
+def return_correlation_matrix(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Pearson correlation of hourly log returns for every pair of the k most-traded assets.
+
+    Returns are pivoted to one row per hour (k columns), and all pair
+    statistics come from one aggregate over that table; no pairs of rows are
+    formed.
+    """
+    t = ticks(spark, tables)
+    names = most_traded(t, k)
+    schema = "sym_a string, sym_b string, n bigint, corr double"
+    if len(names) < 2:
+        return spark.createDataFrame([], schema)
+    wide = _wide_returns(t, names)
+    stats = []
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
+            xa, xb = F.when(both, F.col(f"`{a}`")), F.when(both, F.col(f"`{b}`"))
+            stats.append(
+                F.struct(
+                    F.lit(a).alias("sym_a"),
+                    F.lit(b).alias("sym_b"),
+                    F.count(xa).alias("n"),
+                    F.corr(xa, xb).alias("c"),
+                    F.stddev_pop(xa).alias("sa"),
+                    F.stddev_pop(xb).alias("sb"),
+                )
+            )
+    row = wide.agg(F.array(*stats).alias("pairs"))
+    pairs = row.select(F.explode("pairs").alias("p")).select("p.*")
+    ok = (F.col("n") >= 3) & (F.col("sa") > 0) & (F.col("sb") > 0) & ~F.isnan("c")
+    return pairs.select("sym_a", "sym_b", "n", F.when(ok, F.col("c")).alias("corr"))
+
+
+def return_principal_components(spark: SparkSession, tables: str, k: int = 10, components: int = 3) -> DataFrame:
+    """Leading eigenvalues of the covariance of hourly returns across the k most-traded assets.
+
+    Spark builds the hourly return table and the k-by-k covariance in one
+    aggregate; only those k*k numbers reach the driver for the eigen
+    decomposition.  No rows when fewer than k + 1 complete hours exist.
+    """
+    import numpy as np
+
+    schema = "component int, eigenvalue double, share double"
+    t = ticks(spark, tables)
+    names = most_traded(t, k)
+    if not names:
+        return spark.createDataFrame([], schema)
+    wide = _wide_returns(t, names)
+    cols = [F.col(f"`{s}`") for s in names]
+    complete = wide.where(F.greatest(*[c.isNull().cast("int") for c in cols]) == 0) if len(cols) > 1 else wide.where(cols[0].isNotNull())
+    covs = [F.covar_samp(cols[i], cols[j]).alias(f"c{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
+    row = complete.agg(F.count(F.lit(1)).alias("hours"), *covs).first()
+    if row["hours"] < len(names) + 1:
+        return spark.createDataFrame([], schema)
+    m = np.zeros((len(names), len(names)))
+    for i in range(len(names)):
+        for j in range(i, len(names)):
+            m[i, j] = m[j, i] = row[f"c{i}_{j}"]
+    values = sorted(np.linalg.eigvalsh(m), reverse=True)
+    trace = float(np.trace(m))
+    rows = [(i + 1, float(v), float(v) / trace if trace else None) for i, v in enumerate(values[:components])]
+    return spark.createDataFrame(rows, schema)
+
+
+__all__ = [name for name in dir() if not name.startswith("_")]
