@@ -189,3 +189,67 @@ __all__ = [
     "series_long_form",
     "series_window_query",
 ]
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+CURRENT_POINTS_SQL = """
+SELECT _measurement, symbol, _time, rank, priceUsd, marketCapUsd, volumeUsd24Hr,
+       changePercent24Hr, vwap24Hr, supply, maxSupply
+FROM stored_points
+QUALIFY row_number() OVER (PARTITION BY _measurement, symbol, _time ORDER BY write_id DESC) = 1
+"""
+
+DASHBOARD_PRICE_LAST_HOUR_SQL = f"""
+WITH cur AS ({CURRENT_POINTS_SQL}),
+bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM stored_points)
+SELECT c._time, c.priceUsd AS _value
+FROM cur c, bound b
+WHERE c._measurement = 'stock_measurements' AND c.symbol = 'bitcoin'
+  AND c._time >= b.now - INTERVAL 1 HOUR AND c._time < b.now
+"""
+
+RETAINED_POINTS_SQL = f"""
+WITH cur AS ({CURRENT_POINTS_SQL}),
+bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM stored_points)
+SELECT c.* FROM cur c, bound b WHERE c._time >= b.now - INTERVAL 7 DAY
+"""
+
+LONG_FORM_POINTS_SQL = f"""
+WITH cur AS ({CURRENT_POINTS_SQL})
+SELECT _measurement, symbol, _time, _field, _value FROM (
+  UNPIVOT (SELECT _measurement, symbol, _time, CAST(rank AS DOUBLE) AS rank, priceUsd, marketCapUsd,
+                  volumeUsd24Hr, changePercent24Hr, vwap24Hr, supply, maxSupply FROM cur)
+  ON rank, priceUsd, marketCapUsd, volumeUsd24Hr, changePercent24Hr, vwap24Hr, supply, maxSupply
+  INTO NAME _field VALUE _value)
+"""
+
+SERIES_WINDOW_SQL = f"""
+WITH lf AS ({LONG_FORM_POINTS_SQL}),
+bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS stop FROM stored_points)
+SELECT _measurement, symbol, _field, _time, _value FROM lf, bound
+WHERE _measurement = 'stock_measurements' AND symbol IN ('bitcoin') AND _field IN ('priceUsd')
+  AND _time >= bound.stop - INTERVAL 24 HOUR AND _time < bound.stop
+"""
+
+SERIES_DOWNSAMPLE_MEAN_SQL = f"""
+WITH lf AS ({LONG_FORM_POINTS_SQL}),
+w AS (SELECT *, to_timestamp(floor(epoch_us(_time) / 300000000) * 300) AS _start FROM lf)
+SELECT _measurement, symbol, _field, _start, _start + INTERVAL 5 MINUTE AS _stop,
+       avg(_value) FILTER (WHERE isfinite(_value)) AS _value,
+       count(_value) FILTER (WHERE isfinite(_value)) AS points
+FROM w GROUP BY ALL
+"""
+
+SERIES_LAST_VALUE_SQL = f"""
+WITH lf AS ({LONG_FORM_POINTS_SQL})
+SELECT _measurement, symbol, _field, max(_time) AS _time, arg_max(_value, _time) AS _value
+FROM lf GROUP BY ALL
+"""
+
+RETENTION_EXPIRY_COUNTS_SQL = f"""
+WITH cur AS ({CURRENT_POINTS_SQL}),
+bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM stored_points)
+SELECT CAST(timezone('UTC', _time) AS DATE) AS day, count(*) AS points,
+       count(*) FILTER (WHERE _time < bound.now - INTERVAL 7 DAY) AS expiring
+FROM cur, bound GROUP BY ALL
+"""
