@@ -28,6 +28,7 @@ from tickflow.operators.sequence import (
 )
 from tickflow.operators.ticks import CLEAN_TICK_COLUMNS, clean_ticks as _clean
 from tickflow.plans.base import load
+from tickflow.plans.topic import CLEAN_TICKS_SQL
 from tickflow.schema import FIGURES
 
 HOUR = 3600
@@ -614,3 +615,214 @@ def return_principal_components(spark: SparkSession, tables: str, k: int = 10, c
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+
+OHLC_CANDLES_MINUTE_SQL = f"""
+SELECT symbol, date_trunc('minute', tick_time) AS bucket_start, arg_min(priceUsd, tick_time) AS open,
+       max(priceUsd) AS high, min(priceUsd) AS low, arg_max(priceUsd, tick_time) AS close, count(*) AS ticks
+FROM ({CLEAN_TICKS_SQL}) WHERE isfinite(priceUsd) GROUP BY ALL
+"""
+
+OHLC_CANDLES_HOURLY_SQL = OHLC_CANDLES_MINUTE_SQL.replace("date_trunc('minute'", "date_trunc('hour'")
+
+DAILY_SYMBOL_SUMMARY_SQL = f"""
+SELECT symbol, CAST(tick_time AS DATE) AS day, count(*) AS ticks,
+       count(*) FILTER (WHERE isfinite(priceUsd)) AS price_ticks,
+       min(priceUsd) FILTER (WHERE isfinite(priceUsd)) AS min_price,
+       max(priceUsd) FILTER (WHERE isfinite(priceUsd)) AS max_price,
+       avg(priceUsd) FILTER (WHERE isfinite(priceUsd)) AS avg_price,
+       arg_min(priceUsd, tick_time) FILTER (WHERE isfinite(priceUsd)) AS first_price,
+       arg_max(priceUsd, tick_time) FILTER (WHERE isfinite(priceUsd)) AS last_price,
+       avg(vwap24Hr) FILTER (WHERE isfinite(vwap24Hr)) AS avg_vwap,
+       max(marketCapUsd) FILTER (WHERE isfinite(marketCapUsd)) AS max_market_cap,
+       min(rank) AS best_rank
+FROM ({CLEAN_TICKS_SQL}) GROUP BY ALL
+"""
+
+LATEST_TICK_PER_SYMBOL_SQL = f"""
+SELECT * FROM ({CLEAN_TICKS_SQL})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY tick_time DESC) = 1
+"""
+
+TOP_MOVERS_24H_SQL = f"""
+WITH l AS (SELECT * FROM ({LATEST_TICK_PER_SYMBOL_SQL}) WHERE isfinite(changePercent24Hr))
+SELECT * FROM (
+  SELECT 'gainers' AS direction, row_number() OVER (ORDER BY changePercent24Hr DESC, symbol) AS place,
+         symbol, changePercent24Hr, tick_time FROM l
+  UNION ALL
+  SELECT 'losers', row_number() OVER (ORDER BY changePercent24Hr ASC, symbol), symbol, changePercent24Hr, tick_time FROM l
+) WHERE place <= 10
+"""
+
+VWAP_DEVIATION_RANKING_SQL = f"""
+SELECT place, symbol, priceUsd, vwap24Hr, deviation FROM (
+  SELECT row_number() OVER (ORDER BY abs(priceUsd / vwap24Hr - 1) DESC, symbol) AS place, symbol, priceUsd,
+         vwap24Hr, priceUsd / vwap24Hr - 1 AS deviation
+  FROM ({LATEST_TICK_PER_SYMBOL_SQL}) WHERE isfinite(priceUsd) AND isfinite(vwap24Hr) AND vwap24Hr <> 0
+) WHERE place <= 20
+"""
+
+_HOURLY_CAP = f"""
+SELECT date_trunc('hour', tick_time) AS hour, symbol, arg_max(marketCapUsd, tick_time) AS cap
+FROM ({CLEAN_TICKS_SQL}) WHERE isfinite(marketCapUsd) GROUP BY ALL
+"""
+
+MARKET_DOMINANCE_HOURLY_SQL = f"""
+SELECT hour, count(*) AS symbols, sum(cap) AS total_cap, max(cap) FILTER (WHERE symbol = 'bitcoin') AS asset_cap,
+       max(cap) FILTER (WHERE symbol = 'bitcoin') / sum(cap) AS dominance
+FROM ({_HOURLY_CAP}) GROUP BY hour
+"""
+
+TOP_K_MARKET_CAP_HOURLY_SQL = f"""
+SELECT hour, place, symbol, cap AS marketCapUsd FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY cap DESC, symbol) AS place FROM ({_HOURLY_CAP})
+) WHERE place <= 10
+"""
+
+MARKET_BREADTH_HOURLY_SQL = f"""
+SELECT hour, count(*) FILTER (WHERE c > 0) AS advancing, count(*) FILTER (WHERE c < 0) AS declining,
+       count(*) FILTER (WHERE c = 0) AS unchanged
+FROM (SELECT date_trunc('hour', tick_time) AS hour, symbol, arg_max(changePercent24Hr, tick_time) AS c
+      FROM ({CLEAN_TICKS_SQL}) WHERE isfinite(changePercent24Hr) GROUP BY ALL)
+GROUP BY hour
+"""
+
+RANK_CHANGE_EVENTS_SQL = f"""
+SELECT symbol, tick_time, old_rank, new_rank FROM (
+  SELECT symbol, tick_time, lag(rank) OVER (PARTITION BY symbol ORDER BY tick_time) AS old_rank, rank AS new_rank
+  FROM ({CLEAN_TICKS_SQL}) WHERE rank IS NOT NULL
+) WHERE old_rank IS NOT NULL AND old_rank <> new_rank
+"""
+
+PRICE_RETURNS_SQL = f"""
+SELECT symbol, tick_time, prev_time, ln(priceUsd / prev_price) AS log_return,
+       (epoch_us(tick_time) - epoch_us(prev_time)) / 1e6 AS gap_seconds
+FROM (
+  SELECT symbol, tick_time, priceUsd, lag(tick_time) OVER w AS prev_time, lag(priceUsd) OVER w AS prev_price
+  FROM ({CLEAN_TICKS_SQL}) WHERE isfinite(priceUsd) AND priceUsd > 0
+  WINDOW w AS (PARTITION BY symbol ORDER BY tick_time)
+) WHERE prev_price IS NOT NULL
+"""
+
+ROLLING_VOLATILITY_1H_SQL = f"""
+SELECT symbol, tick_time, n AS returns, CASE WHEN n >= 2 THEN sd END AS volatility FROM (
+  SELECT symbol, tick_time,
+         count(*) OVER w AS n, stddev_samp(log_return) OVER w AS sd
+  FROM ({PRICE_RETURNS_SQL})
+  WINDOW w AS (PARTITION BY symbol ORDER BY epoch_us(tick_time) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW)
+)
+"""
+
+RETURN_ZSCORE_ANOMALIES_SQL = f"""
+SELECT symbol, tick_time, log_return, z FROM (
+  SELECT symbol, tick_time, log_return, n, sd, (log_return - mean) / sd AS z FROM (
+    SELECT symbol, tick_time, log_return, count(*) OVER w AS n, avg(log_return) OVER w AS mean,
+           stddev_samp(log_return) OVER w AS sd
+    FROM ({PRICE_RETURNS_SQL})
+    WINDOW w AS (PARTITION BY symbol ORDER BY epoch_us(tick_time) RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING)
+  ) WHERE n >= 10 AND sd > 0
+) WHERE abs(z) > 4
+"""
+
+FEED_GAP_DETECTION_SQL = f"""
+SELECT symbol, prev AS gap_start, tick_time AS gap_end, (epoch_us(tick_time) - epoch_us(prev)) / 1e6 AS gap_seconds
+FROM (SELECT symbol, tick_time, lag(tick_time) OVER (PARTITION BY symbol ORDER BY tick_time) AS prev FROM ({CLEAN_TICKS_SQL}))
+WHERE tick_time > prev + INTERVAL 10 MINUTE
+"""
+
+STALE_PRICE_RUNS_SQL = f"""
+WITH t AS (
+  SELECT symbol, tick_time, priceUsd,
+         lag(priceUsd) OVER (PARTITION BY symbol ORDER BY tick_time) AS prev
+  FROM ({CLEAN_TICKS_SQL})
+), s AS (
+  SELECT *, sum(CASE WHEN priceUsd IS NOT NULL AND NOT isnan(priceUsd) AND prev IS NOT NULL AND NOT isnan(prev)
+                          AND priceUsd = prev THEN 0 ELSE 1 END)
+            OVER (PARTITION BY symbol ORDER BY tick_time) AS run_id
+  FROM t
+)
+SELECT symbol, min(tick_time) AS run_start, max(tick_time) AS run_end, count(*) AS ticks, any_value(priceUsd) AS priceUsd
+FROM s WHERE priceUsd IS NOT NULL AND NOT isnan(priceUsd)
+GROUP BY symbol, run_id HAVING count(*) >= 5
+"""
+
+SUPPLY_CAP_VIOLATIONS_SQL = f"""
+SELECT symbol, tick_time, supply, maxSupply, supply / maxSupply - 1 AS excess
+FROM ({CLEAN_TICKS_SQL})
+WHERE isfinite(supply) AND isfinite(maxSupply) AND maxSupply > 0 AND supply > maxSupply
+"""
+
+MARKET_CAP_CONSISTENCY_SQL = f"""
+SELECT symbol, tick_time, priceUsd, supply, marketCapUsd, abs(marketCapUsd - priceUsd * supply) / marketCapUsd AS rel_error
+FROM ({CLEAN_TICKS_SQL})
+WHERE isfinite(priceUsd) AND isfinite(supply) AND isfinite(marketCapUsd) AND priceUsd > 0 AND supply > 0
+  AND marketCapUsd > 0 AND abs(marketCapUsd - priceUsd * supply) / marketCapUsd > 0.01
+"""
+
+CATALOG_ENRICHED_TICKS_SQL = f"""
+SELECT t.symbol, t.tick_time, t.priceUsd, t.marketCapUsd, a.ticker, a.name, a.category, a.max_supply
+FROM ({CLEAN_TICKS_SQL}) t LEFT JOIN assets a ON a.asset_id = t.symbol
+"""
+
+ASSET_LAST_SEEN_SQL = f"""
+SELECT a.asset_id, count(t.symbol) AS ticks, max(t.tick_time) AS last_tick_time
+FROM assets a LEFT JOIN ({CLEAN_TICKS_SQL}) t ON t.symbol = a.asset_id
+GROUP BY a.asset_id
+"""
+
+MOVING_AVERAGE_CROSSOVERS_SQL = f"""
+WITH p AS (
+  SELECT symbol, tick_time, row_number() OVER w AS n,
+         avg(priceUsd) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS sma_short,
+         avg(priceUsd) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_long
+  FROM ({CLEAN_TICKS_SQL}) WHERE isfinite(priceUsd)
+  WINDOW w AS (PARTITION BY symbol ORDER BY tick_time)
+), s AS (
+  SELECT *, sign(sma_short - sma_long) AS s FROM p WHERE n >= 20
+), nz AS (
+  SELECT *, lag(s) OVER (PARTITION BY symbol ORDER BY tick_time) AS prev_s FROM s WHERE s <> 0
+)
+SELECT symbol, tick_time, CASE WHEN s > 0 THEN 'up' ELSE 'down' END AS direction, sma_short, sma_long
+FROM nz WHERE prev_s IS NOT NULL AND prev_s <> s
+"""
+
+ASOF_PAIR_ALIGNMENT_SQL = f"""
+WITH t AS ({CLEAN_TICKS_SQL}),
+other AS (SELECT symbol FROM t WHERE symbol <> 'bitcoin' GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1),
+b AS (SELECT tick_time, priceUsd FROM t WHERE symbol = 'bitcoin' AND isfinite(priceUsd)),
+o AS (SELECT tick_time, priceUsd FROM t WHERE symbol = (SELECT symbol FROM other) AND isfinite(priceUsd))
+SELECT b.tick_time AS base_time, b.priceUsd AS base_price, o.tick_time AS other_time, o.priceUsd AS other_price
+FROM b ASOF LEFT JOIN o ON b.tick_time >= o.tick_time
+"""
+
+HEAVY_HITTER_KEYS_SQL = """
+SELECT decode(key) AS key, count(*) AS messages
+FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_messages)
+WHERE key IS NOT NULL GROUP BY key ORDER BY messages DESC, key LIMIT 10
+"""
+
+MINUTE_GRID_FORWARD_FILL_SQL = f"""
+WITH t AS (SELECT * FROM ({CLEAN_TICKS_SQL}) WHERE symbol IN ('bitcoin') AND isfinite(priceUsd)),
+m AS (SELECT symbol, date_trunc('minute', tick_time) AS minute, arg_max(priceUsd, tick_time) AS price FROM t GROUP BY ALL),
+g AS (SELECT symbol, unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute FROM m GROUP BY symbol)
+SELECT g.symbol, g.minute,
+       last_value(m.price IGNORE NULLS) OVER (PARTITION BY g.symbol ORDER BY g.minute) AS price,
+       m.price IS NULL AS filled
+FROM g LEFT JOIN m USING (symbol, minute)
+"""
+
+RETURN_CORRELATION_MATRIX_SQL = f"""
+WITH t AS ({CLEAN_TICKS_SQL}),
+top AS (SELECT symbol FROM t GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 10),
+c AS (SELECT symbol, date_trunc('hour', tick_time) AS hour, arg_max(priceUsd, tick_time) AS close
+      FROM t WHERE symbol IN (SELECT symbol FROM top) AND isfinite(priceUsd) AND priceUsd > 0 GROUP BY ALL),
+r AS (SELECT c.symbol, c.hour, ln(c.close / p.close) AS r FROM c JOIN c p ON p.symbol = c.symbol AND p.hour = c.hour - INTERVAL 1 HOUR),
+pairs AS (SELECT a.symbol AS sym_a, b.symbol AS sym_b FROM top a JOIN top b ON a.symbol < b.symbol),
+j AS (SELECT ra.symbol AS sym_a, rb.symbol AS sym_b, ra.r AS x, rb.r AS y FROM r ra JOIN r rb ON ra.hour = rb.hour AND ra.symbol < rb.symbol)
+SELECT p.sym_a, p.sym_b, count(j.x) AS n,
+       CASE WHEN count(j.x) >= 3 AND stddev_pop(j.x) > 0 AND stddev_pop(j.y) > 0 THEN corr(j.x, j.y) END AS corr
+FROM pairs p LEFT JOIN j USING (sym_a, sym_b)
+GROUP BY ALL
+"""
