@@ -36,9 +36,10 @@ def envelope_decode(messages: DataFrame, keep: tuple[str, ...] = ("topic", "part
     ``value_text``.  The envelope's ``timestamp`` is renamed so it cannot clash
     with the tick's own ``timestamp`` field.
     """
+    log_time = F.col("timestamp") if "timestamp" in messages.columns else F.lit(None).cast("timestamp")
     return messages.select(
         *keep,
-        F.col("timestamp").alias("log_time"),
+        log_time.alias("log_time"),
         message_text(F.col("key")).alias("symbol_key"),
         message_text(F.col("value")).alias("value_text"),
     )
