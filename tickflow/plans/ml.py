@@ -157,6 +157,11 @@ def price_direction_classifier(spark: SparkSession, tables: str) -> DataFrame:
     hourly = hourly_table(spark, tables).where(F.col("next_close").isNotNull() & (F.col("ahead_hours") == 1))
     data = hourly.withColumn("label", (F.col("next_close") > F.col("close")).cast("double"))
     train, test = _time_split(data)
+    if train.isEmpty():
+        return test.select(
+            "symbol", "hour", F.lit(None).cast("double").alias("prob_up"),
+            F.lit(None).cast("boolean").alias("predicted_up"), (F.col("label") == 1).alias("actual_up"),
+        )
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=HOURLY_FEATURES, outputCol="raw"),
@@ -183,6 +188,11 @@ def price_forecast_regression(spark: SparkSession, tables: str) -> DataFrame:
     hourly = hourly_table(spark, tables).where(F.col("next_close").isNotNull() & (F.col("ahead_hours") == 1))
     data = hourly.withColumn("label", F.log(F.col("next_close") / F.col("close")))
     train, test = _time_split(data)
+    if train.isEmpty():
+        return test.select(
+            "symbol", "hour", "close", F.lit(None).cast("double").alias("forecast_close"),
+            F.col("next_close").alias("actual_close"),
+        )
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=HOURLY_FEATURES, outputCol="features"),
@@ -209,11 +219,14 @@ def asset_return_clustering(spark: SparkSession, tables: str, k: int = 4, min_re
         F.count(F.lit(1)).alias("returns"),
     ).where((F.col("returns") >= min_returns) & F.col("volatility").isNotNull())
     cols = ["mean_return", "volatility", "mean_abs_return"]
+    assets = stats.count()
+    if assets < 2:
+        return stats.select("symbol", F.lit(0).alias("cluster"), *cols, "returns")
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
+            KMeans(featuresCol="features", predictionCol="cluster", k=min(k, assets), seed=seed),
         ]
     ).fit(stats)
     return model.transform(stats).select("symbol", "cluster", *cols, "returns")
