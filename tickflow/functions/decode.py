@@ -41,6 +41,8 @@ RANK_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # NaN and infinity spellings that a JSON writer or a float parser produce.
 SPECIAL_PATTERN = r"(?i)^\s*[+-]?(nan|inf|infinity)\s*$"
+# Either of the two: the text a figure may hold.
+FIGURE_PATTERN = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
 # ISO-8601 date, optional time after 'T' or a space, fraction and zone.
 ISO_TIME_PATTERN = (
     r"^\s*\d{4}-\d{2}-\d{2}"
@@ -92,11 +94,10 @@ def to_rank(text: Column) -> Column:
 def to_figure(text: Column) -> Column:
     """Read figure text as a double; NaN and infinities are kept."""
     # A JSON NaN or infinity literal reaches us quoted, e.g. '"NaN"'.
-    bare = F.regexp_replace(text, r'^\s*"([+-]?(NaN|Infinity))"\s*$', "$1")
-    return F.when(
-        bare.rlike(NUMBER_PATTERN) | bare.rlike(SPECIAL_PATTERN),
-        F.trim(bare).try_cast("double"),
-    )
+    bare = F.when(
+        text.startswith('"'), F.regexp_replace(text, r'^\s*"([+-]?(NaN|Infinity))"\s*$', "$1")
+    ).otherwise(text)
+    return F.when(bare.rlike(FIGURE_PATTERN), F.trim(bare).try_cast("double"))
 
 
 def to_time(text: Column) -> Column:

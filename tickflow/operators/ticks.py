@@ -46,8 +46,14 @@ def envelope_decode(messages: DataFrame, keep: tuple[str, ...] = ("topic", "part
 
 
 def json_parse(decoded: DataFrame) -> DataFrame:
-    """Parse ``value_text`` once into the ``data`` struct."""
-    return decoded.withColumn("data", parse_message(F.col("value_text")))
+    """Parse ``value_text`` once into the ``data`` struct.
+
+    The struct comes out of a one-element generator.  Filters on decoded
+    fields cannot be pushed below a generator, so the optimizer cannot copy
+    the JSON parse into every predicate that reads a field: each message is
+    parsed exactly once.
+    """
+    return decoded.select("*", F.explode(F.array(parse_message(F.col("value_text")))).alias("data"))
 
 
 def struct_flatten(parsed: DataFrame, keep: list[str]) -> DataFrame:
