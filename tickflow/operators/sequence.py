@@ -39,6 +39,17 @@ def _order_struct(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def _local(data: DataFrame, keys: list[str], b: str, order: list[str]):
+    """Window over one piece, and a flag on the piece's last row.
+
+    The per-piece summaries are taken from this windowed data (its last rows),
+    so the input is shuffled once for both the window and the summary.
+    """
+    w = Window.partitionBy(*keys, b).orderBy(*order)
+    last = _tmp("last")
+    return w, last, F.lead(F.lit(1)).over(w).isNull().alias(last)
+
+
 def previous_values(
     df: DataFrame,
     keys: list[str],
@@ -53,35 +64,32 @@ def previous_values(
     key gets NULLs.
     """
     b = _tmp("bucket")
-    rn = _tmp("rn")
-    tail = _tmp("tail")
+    first = _tmp("first")
+    lagged = _tmp("lagged")
+    row = _tmp("row")
     prev_tail = _tmp("prev_tail")
-    data = df.withColumn(b, bucket)
-    w = Window.partitionBy(*keys, b).orderBy(*order)
+    data = df.withColumn(b, bucket).withColumn(row, F.struct(*[F.col(c) for c in columns]))
+    w, last, last_flag = _local(data, keys, b, order)
     local = data.select(
         "*",
-        F.row_number().over(w).alias(rn),
-        *[F.lag(F.col(c)).over(w).alias(f"{prefix}{c}") for c in columns],
-    )
-    tails = data.groupBy(*keys, b).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), _order_struct(order)).alias(tail)
+        (F.row_number().over(w) == 1).alias(first),
+        F.lag(F.col(row)).over(w).alias(lagged),
+        last_flag,
     )
+    tails = local.where(F.col(last)).select(*keys, b, F.col(row))
     carried = tails.select(
         *keys,
         b,
-        F.lag(tail).over(Window.partitionBy(*keys).orderBy(b)).alias(prev_tail),
+        F.lag(F.col(row)).over(Window.partitionBy(*keys).orderBy(b)).alias(prev_tail),
     )
     joined = local.join(carried, on=[*keys, b], how="left")
-    out = joined.select(
+    return joined.select(
         *[F.col(c) for c in df.columns],
         *[
-            F.when(F.col(rn) == 1, F.col(f"{prev_tail}.{c}"))
-            .otherwise(F.col(f"{prefix}{c}"))
-            .alias(f"{prefix}{c}")
+            F.when(F.col(first), F.col(f"{prev_tail}.{c}")).otherwise(F.col(f"{lagged}.{c}")).alias(f"{prefix}{c}")
             for c in columns
         ],
     )
-    return out
 
 
 def running_sum(
@@ -94,27 +102,29 @@ def running_sum(
 ) -> DataFrame:
     """Add ``name``: the inclusive running sum of ``value`` per key in order."""
     b = _tmp("bucket")
-    v = _tmp("v")
-    local = _tmp("local")
-    total = _tmp("total")
+    local_sum = _tmp("local")
     before = _tmp("before")
-    data = df.withColumn(b, bucket).withColumn(v, value)
-    w = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    with_local = data.withColumn(local, F.sum(v).over(w))
-    totals = data.groupBy(*keys, b).agg(F.sum(v).alias(total))
+    data = df.withColumn(b, bucket)
+    w, last, last_flag = _local(data, keys, b, order)
+    local = data.select(
+        "*",
+        F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(local_sum),
+        last_flag,
+    )
+    totals = local.where(F.col(last)).select(*keys, b, F.col(local_sum))
     offsets = totals.select(
         *keys,
         b,
         F.coalesce(
-            F.sum(total).over(
+            F.sum(local_sum).over(
                 Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias(before),
     )
-    joined = with_local.join(offsets, on=[*keys, b], how="left")
+    joined = local.join(offsets, on=[*keys, b], how="left")
     return joined.select(
-        *[F.col(c) for c in df.columns], (F.col(before) + F.col(local)).alias(name)
+        *[F.col(c) for c in df.columns], (F.col(before) + F.col(local_sum)).alias(name)
     )
 
 
@@ -204,35 +214,24 @@ def fill_forward(
     """Replace NULLs in ``columns`` by the last non-NULL value earlier per key."""
     b = _tmp("bucket")
     data = df.withColumn(b, bucket)
-    w = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w, last, last_flag = _local(data, keys, b, order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     local = data.select(
         *[F.col(c) for c in df.columns if c not in columns],
         b,
-        *[F.last(F.col(c), ignorenulls=True).over(w).alias(c) for c in columns],
-    )
-    last_cols = {c: _tmp(f"last_{c}") for c in columns}
-    ords = _order_struct(order)
-    tails = data.groupBy(*keys, b).agg(
-        *[
-            F.max(F.when(F.col(c).isNotNull(), F.struct(ords.alias("o"), F.col(c).alias("v")))).alias(
-                last_cols[c]
-            )
-            for c in columns
-        ]
+        *[F.last(F.col(c), ignorenulls=True).over(upto).alias(c) for c in columns],
+        last_flag,
     )
+    carry = {c: _tmp(f"carry_{c}") for c in columns}
+    tails = local.where(F.col(last)).select(*keys, b, *columns)
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carried = tails.select(
-        *keys,
-        b,
-        *[
-            F.last(F.col(f"{last_cols[c]}.v"), ignorenulls=True).over(before).alias(last_cols[c])
-            for c in columns
-        ],
+        *keys, b, *[F.last(F.col(c), ignorenulls=True).over(before).alias(carry[c]) for c in columns]
     )
     joined = local.join(carried, on=[*keys, b], how="left")
     return joined.select(
         *[
-            F.coalesce(F.col(c), F.col(last_cols[c])).alias(c) if c in columns else F.col(c)
+            F.coalesce(F.col(c), F.col(carry[c])).alias(c) if c in columns else F.col(c)
             for c in df.columns
         ]
     )
