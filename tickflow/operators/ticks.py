@@ -37,10 +37,11 @@ def envelope_decode(messages: DataFrame, keep: tuple[str, ...] = ("topic", "part
     with the tick's own ``timestamp`` field.
     """
     log_time = F.col("timestamp") if "timestamp" in messages.columns else F.lit(None).cast("timestamp")
+    key = F.col("key") if "key" in messages.columns else F.lit(None).cast("binary")
     return messages.select(
         *keep,
         log_time.alias("log_time"),
-        message_text(F.col("key")).alias("symbol_key"),
+        message_text(key).alias("symbol_key"),
         message_text(F.col("value")).alias("value_text"),
     )
 
