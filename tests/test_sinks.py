@@ -17,7 +17,7 @@ from tickflow.plans import snapshots as N
 from tickflow.schema import ENVELOPE, FIGURES, TYPED_TICK
 from tickflow.sinks import versioned
 from tickflow.sinks.points import read_store, write_points
-from tickflow.sinks.serving import read_serving, serving_overwrite
+from tickflow.sinks.serving import read_serving
 from tickflow.sinks.topic import publish
 from tickflow.streaming.source import read_topic_stream
 from tickflow.streaming.speed import run_speed_layer

@@ -29,7 +29,6 @@ from tickflow.operators.sequence import (
 from tickflow.operators.ticks import CLEAN_TICK_COLUMNS, clean_ticks as _clean
 from tickflow.plans.base import load
 from tickflow.plans.topic import CLEAN_TICKS_SQL
-from tickflow.schema import FIGURES
 
 HOUR = 3600
 

@@ -29,6 +29,22 @@ def build_session(app_name: str = "tickflow", master: str | None = None, **conf:
     return builder.getOrCreate()
 
 
+def s3a_settings(endpoint: str, access_key: str, secret_key: str, path_style: bool = True, ssl: bool = True) -> dict[str, str]:
+    """Session settings for an S3-compatible object store reached through S3A.
+
+    Pass the result to :func:`build_session`.  Credentials come from the
+    caller (a secret store, the environment); this library never logs them.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+    }
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Bucket and parse times in UTC: naive tick text means UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
