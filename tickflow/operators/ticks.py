@@ -102,6 +102,18 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
+def decode_distinct(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed ticks once per log position, de-duplicated after decoding.
+
+    Copies of a position are identical, so decoding first is safe, and the
+    de-duplication then shuffles typed fields instead of raw message bytes
+    (which can carry kilobytes of unused keys).
+    """
+    position = ["topic", "partition", "offset"]
+    decoded = decode_topic(messages, keep=[*position, *[c for c in keep if c not in position]])
+    return decoded.dropDuplicates(position).select(*keep, *WIRE_FIELDS)
+
+
 def log_order() -> F.Column:
     """Log order of a message: log timestamp, then offset, then partition."""
     return F.struct(F.col("log_time"), F.col("offset"), F.col("partition"))

@@ -26,7 +26,8 @@ from tickflow.operators.sequence import (
     sequence_index,
     time_window,
 )
-from tickflow.operators.ticks import CLEAN_TICK_COLUMNS, clean_ticks as _clean
+from tickflow.operators.ticks import CLEAN_TICK_COLUMNS, decode_topic, distinct_messages
+from tickflow.operators.ticks import clean_ticks as _clean
 from tickflow.plans.base import load
 from tickflow.plans.topic import CLEAN_TICKS_SQL
 
@@ -465,8 +466,6 @@ def tick_sample_per_symbol(spark: SparkSession, tables: str, k: int = 5, seed: i
 
 def approx_distinct_symbols_hourly(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-empty symbols per UTC hour of log time (HyperLogLog++)."""
-    from tickflow.operators.ticks import decode_topic
-
     decoded = decode_topic(load(spark, tables, "topic_messages"), keep=["log_time"])
     sym = F.when(F.col("symbol") != "", F.col("symbol"))
     return decoded.groupBy(F.date_trunc("hour", "log_time").alias("hour")).agg(
@@ -480,8 +479,6 @@ def heavy_hitter_keys(spark: SparkSession, tables: str, k: int = 10) -> DataFram
     Counts are exact: one keyed aggregate after de-duplicating log positions,
     with map-side combining, then a top-k that keeps ``k`` rows per task.
     """
-    from tickflow.operators.ticks import distinct_messages
-
     messages = distinct_messages(load(spark, tables, "topic_messages")).where(F.col("key").isNotNull())
     counts = messages.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.col("messages").desc(), F.col("key").asc()).limit(k)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.decode import is_finite
 from tickflow.operators.sequence import previous_values
-from tickflow.operators.ticks import decode_topic, distinct_messages
+from tickflow.operators.ticks import decode_distinct
 from tickflow.plans.analytics import returns, ticks
 from tickflow.plans.base import load
 
@@ -34,7 +34,7 @@ def message_features(messages: DataFrame) -> DataFrame:
     Neighbours are the same symbol's previous and next priced messages in log
     order, found in parallel hourly pieces of each symbol's history.
     """
-    decoded = decode_topic(distinct_messages(messages), keep=["topic", "partition", "offset", "log_time"])
+    decoded = decode_distinct(messages, keep=["topic", "partition", "offset", "log_time"])
     priced = decoded.where(
         F.col("symbol").isNotNull() & is_finite(F.col("priceUsd")) & (F.col("priceUsd") > 0)
     ).select("topic", "partition", "offset", "log_time", "symbol", "priceUsd", "vwap24Hr")
