@@ -114,3 +114,28 @@ def test_speed_layer_error_policies(spark, scratch_dir, monkeypatch):
     skipped = spark.read.parquet(errors).collect()
     assert [r.batch_id for r in skipped] == [0]
     assert read_store(spark, store).count() == 0
+
+
+def test_quarantine_splits_messages(spark, scratch_dir):
+    from tickflow.plans import topic as T
+
+    messages = spark.read.schema(ENVELOPE).parquet(os.path.join(tables("odd"), "topic_messages.parquet"))
+    target = os.path.join(scratch_dir, "quarantine")
+    passed = T.quarantine(messages, target)
+    bad = spark.read.parquet(target)
+    distinct = messages.dropDuplicates(["topic", "partition", "offset"]).count()
+    assert bad.count() == T.malformed_message_quarantine(spark, tables("odd")).count()
+    assert passed.dropDuplicates(["topic", "partition", "offset"]).count() + bad.count() == distinct
+    assert passed.columns == messages.columns
+
+
+def test_store_compaction_keeps_current_retained_points(spark, scratch_dir):
+    from tickflow.plans import points as P
+
+    folder = tables("odd")
+    stored = spark.read.parquet(os.path.join(folder, "stored_points.parquet"))
+    target = os.path.join(scratch_dir, "store")
+    P.compact_store(spark, stored, target)
+    got = versioned.read_current(spark, target, stored.schema).drop("write_id", "batch_id", "date")
+    want = P.point_retention_compaction(spark, folder)
+    assert_frames_match(got.toPandas(), want.toPandas(), ["_measurement", "symbol", "_time"])

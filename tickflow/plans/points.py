@@ -253,3 +253,27 @@ SELECT CAST(timezone('UTC', _time) AS DATE) AS day, count(*) AS points,
        count(*) FILTER (WHERE _time < bound.now - INTERVAL 7 DAY) AS expiring
 FROM cur, bound GROUP BY ALL
 """
+
+
+def compact_store(
+    spark: SparkSession,
+    stored: DataFrame,
+    target: str,
+    now: TimeArg = None,
+    retention: dt.timedelta | str = "7 days",
+) -> str:
+    """Rewrite a point store without expired points and with one row per point.
+
+    The result is published as a new version under ``target`` and readers
+    switch to it in one step; the files being read are never overwritten, and
+    a stop midway leaves the previous version live.  Rows keep the store's
+    columns, partitioned by date.
+    """
+    from tickflow.sinks import versioned
+
+    kept = retention_filter(stored, _now(stored, now), retention)
+    latest = kept.groupBy(*POINT_KEY).agg(F.max_by(F.struct("write_id", "batch_id"), "write_id").alias("w"))
+    current = resolve_store(kept).join(latest, POINT_KEY).select(
+        F.col("w.write_id").alias("write_id"), F.col("w.batch_id").alias("batch_id"), *POINT_COLUMNS
+    )
+    return versioned.publish(current.withColumn("date", F.to_date("_time")), target, partition_by=["date"])
