@@ -11,7 +11,9 @@ def build_session(app_name: str = "tickflow", master: str | None = None, **conf:
     """Create or reuse a session with the settings the jobs rely on.
 
     Times are compared and bucketed in UTC, and adaptive execution is on so
-    shuffle partitions coalesce and skewed joins split at run time.
+    shuffle partitions coalesce and skewed joins split at run time.  Stream
+    state lives in RocksDB on executor disks (checkpointed to the shared
+    folder), so large de-duplication and tick state does not sit in the heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,6 +24,9 @@ def build_session(app_name: str = "tickflow", master: str | None = None, **conf:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     settings.update(conf)
     for key, value in settings.items():
