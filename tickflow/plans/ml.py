@@ -21,6 +21,7 @@ from tickflow.operators.sequence import previous_values
 from tickflow.operators.ticks import decode_distinct
 from tickflow.plans.analytics import returns, ticks
 from tickflow.plans.base import load
+from tickflow.session import materialize
 
 
 def _abs_log_ratio(a: Column, b: Column) -> Column:
@@ -80,6 +81,7 @@ def spike_classifier(spark: SparkSession, tables: str, holdout_mod: int = 5) ->
         (F.col("verdict") == "spike").cast("double").alias("label"),
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SPIKE_FEATURES],
     )
+    labeled = materialize(labeled)
     train = labeled.where(F.col("review_id") % holdout_mod != 0)
     test = labeled.where(F.col("review_id") % holdout_mod == 0)
     model = Pipeline(
@@ -155,7 +157,7 @@ def price_direction_classifier(spark: SparkSession, tables: str) -> DataFrame:
     outcome for evaluation.
     """
     hourly = hourly_table(spark, tables).where(F.col("next_close").isNotNull() & (F.col("ahead_hours") == 1))
-    data = hourly.withColumn("label", (F.col("next_close") > F.col("close")).cast("double"))
+    data = materialize(hourly.withColumn("label", (F.col("next_close") > F.col("close")).cast("double")))
     train, test = _time_split(data)
     if train.isEmpty():
         return test.select(
@@ -186,7 +188,7 @@ def price_forecast_regression(spark: SparkSession, tables: str) -> DataFrame:
     current close grown by it.  Trained on the earlier 80% of hours.
     """
     hourly = hourly_table(spark, tables).where(F.col("next_close").isNotNull() & (F.col("ahead_hours") == 1))
-    data = hourly.withColumn("label", F.log(F.col("next_close") / F.col("close")))
+    data = materialize(hourly.withColumn("label", F.log(F.col("next_close") / F.col("close"))))
     train, test = _time_split(data)
     if train.isEmpty():
         return test.select(
@@ -218,6 +220,7 @@ def asset_return_clustering(spark: SparkSession, tables: str, k: int = 4, min_re
         F.avg(F.abs("log_return")).alias("mean_abs_return"),
         F.count(F.lit(1)).alias("returns"),
     ).where((F.col("returns") >= min_returns) & F.col("volatility").isNotNull())
+    stats = materialize(stats)
     cols = ["mean_return", "volatility", "mean_abs_return"]
     assets = stats.count()
     if assets < 2:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tickflow", master: str | None = None, **conf: str) -> SparkSession:
@@ -75,6 +75,22 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts a long lineage before it is read several times (model fitting runs
+    many passes); the copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    try:
+        has_dir = spark.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        has_dir = True
+    if not has_dir:
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/tickflow/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/tickflow/{name}-{uuid.uuid4().hex}"
