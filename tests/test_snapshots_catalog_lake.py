@@ -99,3 +99,18 @@ def test_backfill_points(spark):
             WHERE symbol IS NOT NULL AND symbol <> '' AND t IS NOT NULL"""
     ).fetchall()[0][0]
     assert len(got) == want
+
+
+def test_lake_range_read_prunes_dates(spark, scratch_dir):
+    import datetime as dt
+
+    folder = tables("odd")
+    start, stop = dt.datetime(2025, 2, 1, 6), dt.datetime(2025, 2, 2, 6)
+    got = L.lake_time_range_read(spark, folder, start=start, stop=stop, target=scratch_dir)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "tick_date" in plan
+    want = duck(folder).execute(
+        f"""SELECT * FROM (SELECT *, {L.TICK_TIME_SQL.format(x='"timestamp"')} AS tick_time FROM lake_ticks)
+            WHERE tick_time >= TIMESTAMP '{start}' AND tick_time < TIMESTAMP '{stop}'"""
+    ).df()
+    assert_frames_match(got.toPandas(), want)
