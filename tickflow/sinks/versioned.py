@@ -1,66 +1,70 @@
 """Whole-table replacement that readers see atomically.
 
-A table root holds immutable version folders and a ``_CURRENT`` file naming
-the live one.  A writer fills a new version folder, then replaces the pointer
-with a single file rename.  Readers follow the pointer, so they see the old
-or the new table, never a mix, and a job that stops midway leaves the old
-version live.  Files being read are never overwritten.
+A table root holds immutable version folders ``v-<number>-<tag>`` and a
+``_committed`` folder with one marker file per committed version.  A writer
+fills a new version folder, then adds its marker by renaming a staged file to
+a new name, which is a single atomic step.  Readers take the highest
+committed version, so they see the old or the new table, never a mix; a job
+that stops midway leaves the previous version live.  Nothing is overwritten
+or deleted: files being read stay in place.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-POINTER = "_CURRENT"
+COMMITTED = "_committed"
 
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, jvm = _fs(spark, folder)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    if not fs.exists(path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
+def _number(name: str) -> int:
+    return int(name.split("-")[1])
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """The live version folder of a table root, or None if it has none yet."""
-    fs, _, jvm = _fs(spark, root)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
-    if not fs.exists(pointer):
+    """The live version folder of a table root, or None if none is committed yet."""
+    committed = [n for n in _names(spark, f"{root}/{COMMITTED}") if n.startswith("v-")]
+    if not committed:
         return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{root}/{name.strip()}"
+    return f"{root}/{max(committed, key=_number)}"
+
+
+def _next_version(spark: SparkSession, root: str) -> str:
+    numbers = [_number(n) for n in _names(spark, root) if n.startswith("v-")]
+    return f"v-{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
 
 
 def commit_version(spark: SparkSession, root: str, version: str) -> None:
-    """Point the table at ``version`` (a folder name under ``root``) by renaming a new pointer file."""
-    fs, _, jvm = _fs(spark, root)
+    """Mark ``version`` (a folder name under ``root``) committed with one atomic rename."""
+    fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
-    staged = Path(f"{root}/.{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(staged, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    target = Path(f"{root}/{POINTER}")
-    if not fs.rename(staged, target):
-        # Object stores and some file systems refuse to rename over a file.
-        fs.delete(target, False)
-        if not fs.rename(staged, target):
-            raise RuntimeError(f"could not commit version {version} of {root}")
+    fs.mkdirs(Path(f"{root}/{COMMITTED}"))
+    staged = Path(f"{root}/{COMMITTED}/.staged-{uuid.uuid4().hex}")
+    fs.create(staged, False).close()
+    if not fs.rename(staged, Path(f"{root}/{COMMITTED}/{version}")):
+        raise RuntimeError(f"could not commit version {version} of {root}")
 
 
 def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it live."""
     spark = df.sparkSession
-    version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    version = _next_version(spark, root)
     writer = df.write.mode("errorifexists").format(fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
