@@ -485,8 +485,6 @@ def heavy_hitter_keys(spark: SparkSession, tables: str, k: int = 10) -> DataFram
     return top.select(F.col("key").cast("string").alias("key"), "messages")
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-
 
 # ---- exponentially weighted volatility ----------------------------------
 
@@ -610,8 +608,6 @@ def return_principal_components(spark: SparkSession, tables: str, k: int = 10, c
     return spark.createDataFrame(rows, schema)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-
 
 # DuckDB statements of what the jobs above return, over the tables as views.
 

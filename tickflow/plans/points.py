@@ -178,18 +178,6 @@ def retention_expiry_counts(
     )
 
 
-__all__ = [
-    "dashboard_price_last_hour",
-    "line_protocol_export",
-    "point_retention_compaction",
-    "point_store_upsert",
-    "retention_expiry_counts",
-    "series_downsample_mean",
-    "series_last_value",
-    "series_long_form",
-    "series_window_query",
-]
-
 
 # DuckDB statements of what the jobs above return, over the tables as views.
 CURRENT_POINTS_SQL = """
