@@ -139,3 +139,35 @@ def test_store_compaction_keeps_current_retained_points(spark, scratch_dir):
     got = versioned.read_current(spark, target, stored.schema).drop("write_id", "batch_id", "date")
     want = P.point_retention_compaction(spark, folder)
     assert_frames_match(got.toPandas(), want.toPandas(), ["_measurement", "symbol", "_time"])
+
+
+def test_configured_stream_entry_point(spark, scratch_dir, monkeypatch):
+    """The speed and lake streams start from one configuration mapping."""
+    import json
+    import subprocess
+    import sys
+
+    from tickflow.streaming.jobs import start
+
+    source = os.path.join(tables("sf0.001"), "topic_messages.parquet*")
+    config = {
+        "source": {"format": "parquet", "path": source, "options_from_env": {"maxFilesPerTrigger": "TICKFLOW_TEST_FILES"}},
+        "speed": {
+            "store": os.path.join(scratch_dir, "points"),
+            "metrics": os.path.join(scratch_dir, "metrics"),
+            "checkpoint": os.path.join(scratch_dir, "cp-speed"),
+            "now": "2025-02-09T00:00:00",
+        },
+        "lake": {"path": os.path.join(scratch_dir, "lake"), "checkpoint": os.path.join(scratch_dir, "cp-lake")},
+    }
+    monkeypatch.setenv("TICKFLOW_TEST_FILES", "1")
+    start(spark, "speed", config).awaitTermination()
+    start(spark, "lake", config).awaitTermination()
+    rows = spark.read.parquet(os.path.join(tables("sf0.001"), "topic_messages.parquet")).count()
+    assert spark.read.schema(TYPED_TICK).parquet(os.path.join(scratch_dir, "lake")).count() == rows
+    metrics = spark.read.parquet(os.path.join(scratch_dir, "metrics")).agg(F.sum("input_rows")).first()[0]
+    assert metrics == rows
+    with open(os.path.join(scratch_dir, "config.json"), "w") as handle:
+        json.dump(config, handle)
+    listed = subprocess.run([sys.executable, "-m", "tickflow", "list"], capture_output=True, text=True, check=True)
+    assert "speed_layer_stream" in listed.stdout.split()

@@ -2,6 +2,7 @@
 
     python -m tickflow list
     python -m tickflow run JOB --tables DIR --output PATH [--master local[8]]
+    python -m tickflow stream {speed,lake} --config CONFIG.json [--master ...]
 """
 
 from __future__ import annotations
@@ -41,7 +42,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True)
     run.add_argument("--output", required=True)
     run.add_argument("--master", default=None)
+    stream = sub.add_parser("stream")
+    stream.add_argument("job", choices=["speed", "lake"])
+    stream.add_argument("--config", required=True)
+    stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        import json
+
+        from tickflow.session import build_session
+        from tickflow.streaming.jobs import start
+
+        with open(args.config) as handle:
+            config = json.load(handle)
+        spark = build_session(f"tickflow-{args.job}", master=args.master)
+        start(spark, args.job, config).awaitTermination()
+        return 0
     known = jobs()
     if args.command == "list":
         for name in sorted(known):
