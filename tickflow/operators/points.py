@@ -72,12 +72,16 @@ def point_build(ticks: DataFrame, now: Column, measurement: str = DEFAULT_MEASUR
 
 
 def upsert(points: DataFrame, order: Column | str) -> DataFrame:
-    """One row per point identity: the write greatest in ``order`` wins."""
+    """One row per point identity: the write greatest in ``order`` wins.
+
+    ``order`` must be unique within an identity (a write id).  Each field is
+    taken with its own ``max_by`` on that scalar order, so every aggregate
+    buffer is fixed-width and Spark plans a hash aggregate that combines
+    map-side, instead of sorting the store.
+    """
     order_col = F.col(order) if isinstance(order, str) else order
-    latest = points.groupBy(*POINT_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in POINT_FIELDS]), order_col).alias("p")
-    )
-    return latest.select(*POINT_KEY, *[F.col(f"p.{c}").alias(c) for c in POINT_FIELDS])
+    latest = points.groupBy(*POINT_KEY).agg(*[F.max_by(F.col(c), order_col).alias(c) for c in POINT_FIELDS])
+    return latest.select(*POINT_KEY, *POINT_FIELDS)
 
 
 def resolve_store(stored: DataFrame) -> DataFrame:

@@ -88,12 +88,17 @@ def daily_symbol_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_ticks(t: DataFrame) -> DataFrame:
-    """Each symbol's tick with the greatest tick_time, all columns kept."""
-    rest = [c for c in CLEAN_TICK_COLUMNS if c != "symbol"]
+    """Each symbol's tick with the greatest tick_time, all columns kept.
+
+    Tick times are unique per symbol, so each column is taken with its own
+    ``max_by`` on the time: fixed-width buffers, a hash aggregate, and one
+    small row per symbol and task before the shuffle.
+    """
+    rest = [c for c in CLEAN_TICK_COLUMNS if c not in ("symbol", "tick_time")]
     latest = t.groupBy("symbol").agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), "tick_time").alias("t")
+        F.max("tick_time").alias("tick_time"), *[F.max_by(F.col(c), "tick_time").alias(c) for c in rest]
     )
-    return latest.select("symbol", *[F.col(f"t.{c}").alias(c) for c in rest])
+    return latest.select(*CLEAN_TICK_COLUMNS)
 
 
 def latest_tick_per_symbol(spark: SparkSession, tables: str) -> DataFrame:

@@ -156,9 +156,9 @@ def series_last_value(spark: SparkSession, tables: str) -> DataFrame:
     """The latest value of every series (measurement, symbol, field)."""
     points = resolve_store(load(spark, tables, "stored_points"))
     latest = points.groupBy("_measurement", "symbol").agg(
-        F.max_by(F.struct(*[F.col(c) for c in ["_time", *POINT_FIELDS]]), "_time").alias("p")
+        F.max("_time").alias("_time"), *[F.max_by(F.col(c), "_time").alias(c) for c in POINT_FIELDS]
     )
-    wide = latest.select("_measurement", "symbol", "p.*")
+    wide = latest.select("_measurement", "symbol", "_time", *POINT_FIELDS)
     return long_form(wide).select("_measurement", "symbol", "_field", "_time", "_value")
 
 
