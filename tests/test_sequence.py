@@ -93,3 +93,9 @@ def test_plan_splits_hot_key(rows):
     plan = previous_values(df, ["key"], ["t"], ["v"], bucket())._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(key" in plan
     assert plan.count("Window") >= 2
+
+
+def test_previous_values_with_positions(rows):
+    df, pdf = rows
+    got = previous_values(df, ["key"], ["t"], ["v"], bucket(), index="n").toPandas().sort_values(["key", "t"]).reset_index(drop=True)
+    assert got.n.tolist() == pdf.groupby("key").cumcount().tolist()

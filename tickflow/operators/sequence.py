@@ -57,38 +57,45 @@ def previous_values(
     columns: list[str],
     bucket: Column,
     prefix: str = "prev_",
+    index: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` holding column ``c`` of the previous row per key.
 
     Rows are ordered by ``order`` (unique within a key).  The first row of a
-    key gets NULLs.
+    key gets NULLs.  With ``index``, also add the row's 0-based position within
+    its key, from the same pass.
     """
     b = _tmp("bucket")
-    first = _tmp("first")
+    rn = _tmp("rn")
     lagged = _tmp("lagged")
     row = _tmp("row")
     prev_tail = _tmp("prev_tail")
+    before = _tmp("before")
     data = df.withColumn(b, bucket).withColumn(row, F.struct(*[F.col(c) for c in columns]))
     w, last, last_flag = _local(data, keys, b, order)
     local = data.select(
         "*",
-        (F.row_number().over(w) == 1).alias(first),
+        F.row_number().over(w).alias(rn),
         F.lag(F.col(row)).over(w).alias(lagged),
         last_flag,
     )
-    tails = local.where(F.col(last)).select(*keys, b, F.col(row))
+    tails = local.where(F.col(last)).select(*keys, b, F.col(row), F.col(rn))
+    by_piece = Window.partitionBy(*keys).orderBy(b)
     carried = tails.select(
         *keys,
         b,
-        F.lag(F.col(row)).over(Window.partitionBy(*keys).orderBy(b)).alias(prev_tail),
+        F.lag(F.col(row)).over(by_piece).alias(prev_tail),
+        F.coalesce(F.sum(rn).over(by_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(before),
     )
     joined = local.join(carried, on=[*keys, b], how="left")
+    extra = [(F.col(before) + F.col(rn) - 1).alias(index)] if index else []
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[
-            F.when(F.col(first), F.col(f"{prev_tail}.{c}")).otherwise(F.col(f"{lagged}.{c}")).alias(f"{prefix}{c}")
+            F.when(F.col(rn) == 1, F.col(f"{prev_tail}.{c}")).otherwise(F.col(f"{lagged}.{c}")).alias(f"{prefix}{c}")
             for c in columns
         ],
+        *extra,
     )
 
 

@@ -184,16 +184,24 @@ def rank_change_events(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def returns(t: DataFrame) -> DataFrame:
-    """Log returns between each symbol's consecutive usable, positive prices."""
+def returns(t: DataFrame, with_index: bool = False) -> DataFrame:
+    """Log returns between each symbol's consecutive usable, positive prices.
+
+    With ``with_index``, ``n`` is each return's 0-based position among its
+    symbol's returns.
+    """
     priced = t.where(usable() & (F.col("priceUsd") > 0)).select("symbol", "tick_time", "priceUsd")
-    prev = previous_values(priced, ["symbol"], ["tick_time"], ["tick_time", "priceUsd"], hour_bucket())
+    prev = previous_values(
+        priced, ["symbol"], ["tick_time"], ["tick_time", "priceUsd"], hour_bucket(), index="tick_index" if with_index else None
+    )
+    extra = [(F.col("tick_index") - 1).alias("n")] if with_index else []
     return prev.where(F.col("prev_priceUsd").isNotNull()).select(
         "symbol",
         "tick_time",
         F.col("prev_tick_time").alias("prev_time"),
         F.log(F.col("priceUsd") / F.col("prev_priceUsd")).alias("log_return"),
         ((F.unix_micros("tick_time") - F.unix_micros("prev_tick_time")) / 1e6).alias("gap_seconds"),
+        *extra,
     )
 
 
@@ -507,8 +515,7 @@ def ewma_volatility(spark: SparkSession, tables: str, decay: float = 0.94) -> Da
     cancellation.
     """
     h = max(1, math.ceil(40 / -math.log10(decay)))
-    r = returns(ticks(spark, tables)).select("symbol", "tick_time", "log_return")
-    idx = sequence_index(r, ["symbol"], ["tick_time"], hour_bucket(), "n")
+    idx = returns(ticks(spark, tables), with_index=True).select("symbol", "tick_time", "log_return", "n")
     sq = F.col("log_return") * F.col("log_return")
     prepared = idx.select(
         "symbol", "tick_time", "n", F.when(F.col("n") == 0, sq).otherwise((1 - decay) * sq).alias("a")
