@@ -180,16 +180,19 @@ def retention_expiry_counts(
 
 
 # DuckDB statements of what the jobs above return, over the tables as views.
-CURRENT_POINTS_SQL = """
+# Point times as naive UTC timestamps, like the jobs return them.
+POINTS_UTC_SQL = "SELECT * REPLACE (timezone('UTC', _time) AS _time) FROM stored_points"
+
+CURRENT_POINTS_SQL = f"""
 SELECT _measurement, symbol, _time, rank, priceUsd, marketCapUsd, volumeUsd24Hr,
        changePercent24Hr, vwap24Hr, supply, maxSupply
-FROM stored_points
+FROM ({POINTS_UTC_SQL})
 QUALIFY row_number() OVER (PARTITION BY _measurement, symbol, _time ORDER BY write_id DESC) = 1
 """
 
 DASHBOARD_PRICE_LAST_HOUR_SQL = f"""
 WITH cur AS ({CURRENT_POINTS_SQL}),
-bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM stored_points)
+bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM ({POINTS_UTC_SQL}))
 SELECT c._time, c.priceUsd AS _value
 FROM cur c, bound b
 WHERE c._measurement = 'stock_measurements' AND c.symbol = 'bitcoin'
@@ -198,7 +201,7 @@ WHERE c._measurement = 'stock_measurements' AND c.symbol = 'bitcoin'
 
 RETAINED_POINTS_SQL = f"""
 WITH cur AS ({CURRENT_POINTS_SQL}),
-bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM stored_points)
+bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM ({POINTS_UTC_SQL}))
 SELECT c.* FROM cur c, bound b WHERE c._time >= b.now - INTERVAL 7 DAY
 """
 
@@ -213,7 +216,7 @@ SELECT _measurement, symbol, _time, _field, _value FROM (
 
 SERIES_WINDOW_SQL = f"""
 WITH lf AS ({LONG_FORM_POINTS_SQL}),
-bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS stop FROM stored_points)
+bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS stop FROM ({POINTS_UTC_SQL}))
 SELECT _measurement, symbol, _field, _time, _value FROM lf, bound
 WHERE _measurement = 'stock_measurements' AND symbol IN ('bitcoin') AND _field IN ('priceUsd')
   AND _time >= bound.stop - INTERVAL 24 HOUR AND _time < bound.stop
@@ -221,7 +224,7 @@ WHERE _measurement = 'stock_measurements' AND symbol IN ('bitcoin') AND _field I
 
 SERIES_DOWNSAMPLE_MEAN_SQL = f"""
 WITH lf AS ({LONG_FORM_POINTS_SQL}),
-w AS (SELECT *, to_timestamp(floor(epoch_us(_time) / 300000000) * 300) AS _start FROM lf)
+w AS (SELECT *, timezone('UTC', to_timestamp(floor(epoch_us(_time) / 300000000) * 300)) AS _start FROM lf)
 SELECT _measurement, symbol, _field, _start, _start + INTERVAL 5 MINUTE AS _stop,
        avg(_value) FILTER (WHERE isfinite(_value)) AS _value,
        count(_value) FILTER (WHERE isfinite(_value)) AS points
@@ -236,8 +239,8 @@ FROM lf GROUP BY ALL
 
 RETENTION_EXPIRY_COUNTS_SQL = f"""
 WITH cur AS ({CURRENT_POINTS_SQL}),
-bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM stored_points)
-SELECT CAST(timezone('UTC', _time) AS DATE) AS day, count(*) AS points,
+bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM ({POINTS_UTC_SQL}))
+SELECT CAST(_time AS DATE) AS day, count(*) AS points,
        count(*) FILTER (WHERE _time < bound.now - INTERVAL 7 DAY) AS expiring
 FROM cur, bound GROUP BY ALL
 """
