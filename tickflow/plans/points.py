@@ -190,19 +190,17 @@ FROM ({POINTS_UTC_SQL})
 QUALIFY row_number() OVER (PARTITION BY _measurement, symbol, _time ORDER BY write_id DESC) = 1
 """
 
+# The default "now": the latest stored time plus one microsecond.
+NOW_SQL = f"(SELECT max(_time) + INTERVAL 1 MICROSECOND FROM ({POINTS_UTC_SQL}))"
+
 DASHBOARD_PRICE_LAST_HOUR_SQL = f"""
-WITH cur AS ({CURRENT_POINTS_SQL}),
-bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM ({POINTS_UTC_SQL}))
-SELECT c._time, c.priceUsd AS _value
-FROM cur c, bound b
-WHERE c._measurement = 'stock_measurements' AND c.symbol = 'bitcoin'
-  AND c._time >= b.now - INTERVAL 1 HOUR AND c._time < b.now
+SELECT _time, priceUsd AS _value FROM ({CURRENT_POINTS_SQL})
+WHERE _measurement = 'stock_measurements' AND symbol = 'bitcoin'
+  AND _time >= {NOW_SQL} - INTERVAL 1 HOUR AND _time < {NOW_SQL}
 """
 
 RETAINED_POINTS_SQL = f"""
-WITH cur AS ({CURRENT_POINTS_SQL}),
-bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM ({POINTS_UTC_SQL}))
-SELECT c.* FROM cur c, bound b WHERE c._time >= b.now - INTERVAL 7 DAY
+SELECT * FROM ({CURRENT_POINTS_SQL}) WHERE _time >= {NOW_SQL} - INTERVAL 7 DAY
 """
 
 LONG_FORM_POINTS_SQL = f"""
@@ -215,11 +213,9 @@ SELECT _measurement, symbol, _time, _field, _value FROM (
 """
 
 SERIES_WINDOW_SQL = f"""
-WITH lf AS ({LONG_FORM_POINTS_SQL}),
-bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS stop FROM ({POINTS_UTC_SQL}))
-SELECT _measurement, symbol, _field, _time, _value FROM lf, bound
+SELECT _measurement, symbol, _field, _time, _value FROM ({LONG_FORM_POINTS_SQL})
 WHERE _measurement = 'stock_measurements' AND symbol IN ('bitcoin') AND _field IN ('priceUsd')
-  AND _time >= bound.stop - INTERVAL 24 HOUR AND _time < bound.stop
+  AND _time >= {NOW_SQL} - INTERVAL 24 HOUR AND _time < {NOW_SQL}
 """
 
 SERIES_DOWNSAMPLE_MEAN_SQL = f"""
@@ -238,11 +234,9 @@ FROM lf GROUP BY ALL
 """
 
 RETENTION_EXPIRY_COUNTS_SQL = f"""
-WITH cur AS ({CURRENT_POINTS_SQL}),
-bound AS (SELECT max(_time) + INTERVAL 1 MICROSECOND AS now FROM ({POINTS_UTC_SQL}))
 SELECT CAST(_time AS DATE) AS day, count(*) AS points,
-       count(*) FILTER (WHERE _time < bound.now - INTERVAL 7 DAY) AS expiring
-FROM cur, bound GROUP BY ALL
+       count(*) FILTER (WHERE _time < {NOW_SQL} - INTERVAL 7 DAY) AS expiring
+FROM ({CURRENT_POINTS_SQL}) GROUP BY ALL
 """
 
 
