@@ -39,12 +39,27 @@ def _order_struct(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def _local(data: DataFrame, keys: list[str], b: str, order: list[str]):
-    """Window over one piece, and a flag on the piece's last row.
+def _pack(df: DataFrame, keys: list[str], order: list[str], bucket: Column, extra: dict[str, Column] | None = None):
+    """The input as keys, order, piece and one struct holding every column.
 
-    The per-piece summaries are taken from this windowed data (its last rows),
-    so the input is shuffled once for both the window and the summary.
+    Both uses of the windowed rows (the rows themselves and the per-piece
+    summary) then read the same columns, so Spark shuffles the input once and
+    reuses that exchange instead of computing the input twice.
     """
+    b = _tmp("bucket")
+    payload = _tmp("payload")
+    extra = extra or {}
+    data = df.select(
+        *[F.col(k) for k in dict.fromkeys([*keys, *order])],
+        bucket.alias(b),
+        *[c.alias(name) for name, c in extra.items()],
+        F.struct(*[F.col(c) for c in df.columns]).alias(payload),
+    )
+    return data, b, payload
+
+
+def _local(keys: list[str], b: str, order: list[str]):
+    """Window over one piece, and a flag on the piece's last row."""
     w = Window.partitionBy(*keys, b).orderBy(*order)
     last = _tmp("last")
     return w, last, F.lead(F.lit(1)).over(w).isNull().alias(last)
@@ -65,32 +80,30 @@ def previous_values(
     key gets NULLs.  With ``index``, also add the row's 0-based position within
     its key, from the same pass.
     """
-    b = _tmp("bucket")
     rn = _tmp("rn")
     lagged = _tmp("lagged")
-    row = _tmp("row")
     prev_tail = _tmp("prev_tail")
     before = _tmp("before")
-    data = df.withColumn(b, bucket).withColumn(row, F.struct(*[F.col(c) for c in columns]))
-    w, last, last_flag = _local(data, keys, b, order)
+    data, b, payload = _pack(df, keys, order, bucket)
+    w, last, last_flag = _local(keys, b, order)
     local = data.select(
         "*",
         F.row_number().over(w).alias(rn),
-        F.lag(F.col(row)).over(w).alias(lagged),
+        F.lag(F.col(payload)).over(w).alias(lagged),
         last_flag,
     )
-    tails = local.where(F.col(last)).select(*keys, b, F.col(row), F.col(rn))
+    tails = local.where(F.col(last)).select(*keys, b, payload, rn)
     by_piece = Window.partitionBy(*keys).orderBy(b)
     carried = tails.select(
         *keys,
         b,
-        F.lag(F.col(row)).over(by_piece).alias(prev_tail),
+        F.lag(F.col(payload)).over(by_piece).alias(prev_tail),
         F.coalesce(F.sum(rn).over(by_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(before),
     )
     joined = local.join(carried, on=[*keys, b], how="left")
     extra = [(F.col(before) + F.col(rn) - 1).alias(index)] if index else []
     return joined.select(
-        *[F.col(c) for c in df.columns],
+        *[F.col(f"{payload}.{c}").alias(c) for c in df.columns],
         *[
             F.when(F.col(rn) == 1, F.col(f"{prev_tail}.{c}")).otherwise(F.col(f"{lagged}.{c}")).alias(f"{prefix}{c}")
             for c in columns
@@ -108,17 +121,17 @@ def running_sum(
     name: str,
 ) -> DataFrame:
     """Add ``name``: the inclusive running sum of ``value`` per key in order."""
-    b = _tmp("bucket")
+    v = _tmp("value")
     local_sum = _tmp("local")
     before = _tmp("before")
-    data = df.withColumn(b, bucket)
-    w, last, last_flag = _local(data, keys, b, order)
+    data, b, payload = _pack(df, keys, order, bucket, {v: value})
+    w, last, last_flag = _local(keys, b, order)
     local = data.select(
         "*",
-        F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(local_sum),
+        F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(local_sum),
         last_flag,
     )
-    totals = local.where(F.col(last)).select(*keys, b, F.col(local_sum))
+    totals = local.where(F.col(last)).select(*keys, b, payload, local_sum)
     offsets = totals.select(
         *keys,
         b,
@@ -131,7 +144,7 @@ def running_sum(
     )
     joined = local.join(offsets, on=[*keys, b], how="left")
     return joined.select(
-        *[F.col(c) for c in df.columns], (F.col(before) + F.col(local_sum)).alias(name)
+        *[F.col(f"{payload}.{c}").alias(c) for c in df.columns], (F.col(before) + F.col(local_sum)).alias(name)
     )
 
 
@@ -219,26 +232,25 @@ def fill_forward(
     bucket: Column,
 ) -> DataFrame:
     """Replace NULLs in ``columns`` by the last non-NULL value earlier per key."""
-    b = _tmp("bucket")
-    data = df.withColumn(b, bucket)
-    w, last, last_flag = _local(data, keys, b, order)
+    data, b, payload = _pack(df, keys, order, bucket)
+    w, last, last_flag = _local(keys, b, order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    filled = {c: _tmp(f"filled_{c}") for c in columns}
     local = data.select(
-        *[F.col(c) for c in df.columns if c not in columns],
-        b,
-        *[F.last(F.col(c), ignorenulls=True).over(upto).alias(c) for c in columns],
+        "*",
+        *[F.last(F.col(f"{payload}.{c}"), ignorenulls=True).over(upto).alias(filled[c]) for c in columns],
         last_flag,
     )
     carry = {c: _tmp(f"carry_{c}") for c in columns}
-    tails = local.where(F.col(last)).select(*keys, b, *columns)
+    tails = local.where(F.col(last)).select(*keys, b, payload, *filled.values())
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carried = tails.select(
-        *keys, b, *[F.last(F.col(c), ignorenulls=True).over(before).alias(carry[c]) for c in columns]
+        *keys, b, *[F.last(F.col(filled[c]), ignorenulls=True).over(before).alias(carry[c]) for c in columns]
     )
     joined = local.join(carried, on=[*keys, b], how="left")
     return joined.select(
         *[
-            F.coalesce(F.col(c), F.col(carry[c])).alias(c) if c in columns else F.col(c)
+            F.coalesce(F.col(filled[c]), F.col(carry[c])).alias(c) if c in columns else F.col(f"{payload}.{c}").alias(c)
             for c in df.columns
         ]
     )
