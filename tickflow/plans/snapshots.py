@@ -64,11 +64,17 @@ def hourly_poll_health(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_landing_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """Responses landed more than once collapsed to the first landing id."""
+    """Responses landed more than once collapsed to the first landing id.
+
+    Bodies are compared through their SHA-256 digest and length, so the
+    shuffle carries 40 bytes per response instead of the body text.
+    """
     snapshots = load(spark, tables, "snapshots")
-    return snapshots.groupBy("fetched_at", "status", "body").agg(
-        F.min("poll_id").alias("poll_id"), F.count(F.lit(1)).alias("copies")
-    ).select("poll_id", "fetched_at", "status", "copies")
+    return snapshots.groupBy(
+        "fetched_at", "status", F.sha2("body", 256).alias("digest"), F.length("body").alias("size")
+    ).agg(F.min("poll_id").alias("poll_id"), F.count(F.lit(1)).alias("copies")).select(
+        "poll_id", "fetched_at", "status", "copies"
+    )
 
 
 # DuckDB statements of what the jobs above return, over the tables as views.
