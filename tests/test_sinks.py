@@ -171,3 +171,19 @@ def test_configured_stream_entry_point(spark, scratch_dir, monkeypatch):
         json.dump(config, handle)
     listed = subprocess.run([sys.executable, "-m", "tickflow", "list"], capture_output=True, text=True, check=True)
     assert "speed_layer_stream" in listed.stdout.split()
+
+
+def test_command_line_runs_a_job(spark, scratch_dir):
+    """`python -m tickflow run` writes a job's rows as Parquet."""
+    import subprocess
+    import sys
+
+    out = os.path.join(scratch_dir, "upsert")
+    subprocess.run(
+        [sys.executable, "-m", "tickflow", "run", "point_store_upsert", "--tables", tables("sf0.001"),
+         "--output", out, "--master", "local[2]"],
+        capture_output=True, text=True, check=True, timeout=600,
+    )
+    from tickflow.plans import points as P
+
+    assert spark.read.parquet(out).count() == P.point_store_upsert(spark, tables("sf0.001")).count()
