@@ -161,7 +161,8 @@ def best_region(page: str, weights: dict[tuple[str, str], float]) -> str:
         if text is None:
             score = 0.0 if nested else max(weights.get(("tag", tag), 0.0), -4.0) / 4
         else:
-            score = 0.0 if nested else weights.get(("word", part), -1.0) * len(text.split())
+            weight, n = weights.get(("word", part), -1.0), len(text.split())
+            score = 0.0 if nested else weight * (n if weight > 0 else min(n, 1))  # a long advert ends an article no more than a short one
         scores.append(score)
         total += score
         if total <= 0:

@@ -59,12 +59,11 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: flo
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((GRAM_BUCKETS, 0), np.float32))
-    known = np.concatenate([_presence(texts[i : i + 64]) for i in range(0, len(texts), 64)])
-    marks = known[:landmarks]
+    marks = _presence(texts[:landmarks])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     usable = values > 1e-6 * values[-1]
     whiten = vectors[:, usable] / np.sqrt(values[usable])
-    features = (known @ marks.T).astype(np.float64) @ whiten
+    features = np.concatenate([(_presence(texts[i : i + 64]) @ marks.T).astype(np.float64) @ whiten for i in range(0, len(texts), 64)])
     targets = np.array([[float(a == b) for b in names] for a in languages])
     weight = 1 / targets.sum(axis=0)[targets.argmax(axis=1)]  # every language counts alike
     weighted = features * weight[:, None]

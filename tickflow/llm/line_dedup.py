@@ -31,26 +31,27 @@ def _key_filter(keys: DataFrame, *columns: str) -> Column:
     return F.getbit(F.get(bits, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
-def _word_levels(docs: DataFrame) -> bytes:
-    """How common words are, by hash: one byte for each, two steps to a doubling."""
-    hashes = _lines(docs).select(F.explode(F.transform(_words(F.col("line")), lambda w: F.xxhash64(w))).alias("h"))
+def _word_levels(docs: DataFrame) -> Column:
+    """How common words are, by hash: an array with two steps to a doubling."""
+    hashes = _lines(docs).select(F.explode(_word_hashes(F.col("line"))).alias("h"))
     counts = hashes.groupBy(F.col("h").bitwiseAND(F.lit(COUNTED_HASHES - 1)).alias("slot")).agg(F.count("*").alias("n"))
-    levels = bytearray(COUNTED_HASHES)
-    for slot, level in counts.select("slot", F.least(F.floor(F.log2("n") * 2), F.lit(127))).collect():  # as many rows at any size
-        levels[slot] = level
-    return bytes(levels)
+    levels = ["0"] * COUNTED_HASHES
+    for slot, level in counts.select("slot", F.floor(F.log2("n") * 2)).collect():  # as many rows at any size
+        levels[slot] = str(level)
+    return F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(F.translate(line, WHITE_SPACE, " " * len(WHITE_SPACE)), " ")), "")
+    return F.split(F.translate(line, WHITE_SPACE, " " * len(WHITE_SPACE)), " ")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _word_hashes(line: Column) -> Column:
+    """The line's set of words, as hashes."""
+    return F.array_remove(F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
-def _earlier(a: str, b: str) -> Column:
-    return F.struct(*(F.col(f"{a}.{c}") for c in LINE)) < F.struct(*(F.col(f"{b}.{c}") for c in LINE))
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -60,39 +61,44 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Jaccard similarity of their sets of words is at least ``similarity``.  ``version`` is a hash of
     the text, which tells rows with the same id apart; rows repeated in full count once.
     """
-    levels = F.lit(_word_levels(docs))
+    levels = _word_levels(docs)
 
-    def code(word: Column) -> Column:
+    def code(h: Column) -> Column:
         """How common the word is, then its hash: sorting by it puts rare words first."""
-        h = F.xxhash64(word)
-        level = F.ascii(F.substring(levels, h.bitwiseAND(F.lit(COUNTED_HASHES - 1)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+        return F.shiftleft(F.get(levels, h.bitwiseAND(F.lit(COUNTED_HASHES - 1)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    codes = F.sort_array(F.transform(_words(F.col("line")), code))
     n = F.size("codes")
-    sets = _lines(docs).select(*LINE, codes.alias("codes")).where(n > 0)
-    sets = sets.select(*LINE, n.alias("n"), F.xxhash64("codes").alias("set"), F.slice("codes", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1).alias("prefix"))
-    sets = written(sets, "line-sets")
+    sets = _lines(docs).select(*LINE, F.sort_array(F.transform(_word_hashes(F.col("line")), code)).alias("codes")).where(n > 0)
+    first_words = F.slice("codes", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
+    # One bit for each word: sets differ in at least as many words as these differ in bits.
+    bits = F.aggregate("codes", F.lit(0).cast("bigint"), lambda found, c: found.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), c.bitwiseAND(F.lit(63)).cast("int"))))
+    short = F.transform(first_words, lambda c: c.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    sets = written(sets.select(*LINE, n.alias("n"), F.xxhash64("codes").alias("set"), bits.alias("bits"), short.alias("prefix")), "line-sets")
 
     place = F.struct(*LINE)
-    firsts = written(sets.groupBy("set", "n").agg(F.min(F.struct(*LINE, "prefix")).alias("f")).select("set", "n", "f.*"), "first-lines")
-    tokens = firsts.where(F.col("n") > 3).select(*LINE, "n", F.posexplode("prefix").alias("at", "code"))  # sets of up to 3 words are alike only when equal
+    firsts = sets.groupBy("set").agg(F.min(F.struct(*LINE, "n", "bits", "prefix")).alias("f"))
+    firsts = written(firsts.select("set", F.struct(*(F.col(f"f.{c}") for c in LINE)).alias("first"), "f.n", "f.bits", "f.prefix"), "first-lines")
+    # Sets of up to 3 words are alike only when they are equal.
+    tokens = firsts.where(F.col("n") > 3).select("set", "n", "bits", F.posexplode("prefix").alias("at", "code"))
     a, b = tokens.alias("a"), tokens.alias("b")
     shared = F.ceil((F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9)
     possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))  # if this is the first word they share
     near = (F.col("a.n") >= F.col("b.n") * similarity - 1e-9) & (F.col("b.n") >= F.col("a.n") * similarity - 1e-9)
-    pairs = a.join(b, (F.col("a.code") == F.col("b.code")) & _earlier("a", "b") & near & (possible >= shared))
-    pairs = written(pairs.select(F.struct(*(F.col(f"a.{c}") for c in LINE)).alias("a"), F.struct(*(F.col(f"b.{c}") for c in LINE)).alias("b")).distinct(), "line-pairs")
+    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    meets = (F.col("a.code") == F.col("b.code")) & (F.col("a.set") < F.col("b.set")) & near & (possible >= shared) & (differ <= F.col("a.n") + F.col("b.n") - 2 * shared)
+    met = written(a.join(b, meets).select(F.col("a.set").alias("s"), F.col("b.set").alias("t")).distinct(), "met-sets")
+    lines = firsts.select("set", "first")
+    met = met.join(lines.toDF("s", "x"), "s").join(lines.toDF("t", "y"), "t")
+    pairs = written(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), "line-pairs")
 
     keys = pairs.select("a.*").unionByName(pairs.select("b.*")).distinct()
     texts = _lines(docs.where(_key_filter(keys, "doc_id"))).select(place.alias("line_id"), "line").where(_key_filter(keys.select(place.alias("line_id")), "line_id"))
-    words = written(texts.dropDuplicates(["line_id"]).select("line_id", _words(F.col("line")).alias("words")), "candidate-lines")
+    words = written(texts.dropDuplicates(["line_id"]).select("line_id", _word_hashes(F.col("line")).alias("words")), "candidate-lines")
     both = pairs.join(words.toDF("a", "x"), "a").join(words.toDF("b", "y"), "b")
     overlap = F.size(F.array_intersect("x", "y"))
     alike = both.where(overlap >= (F.size("x") + F.size("y") - overlap) * similarity - 1e-9).select("b.*").distinct()
 
-    first = firsts.select("set", "n", place.alias("first"))
-    copies = sets.select(*LINE, "set", "n").join(first, ["set", "n"]).where(place != F.col("first")).select(*LINE)
+    copies = sets.select(*LINE, "set").join(lines, "set").where(place != F.col("first")).select(*LINE)
     return copies.unionByName(alike).distinct()
 
 
