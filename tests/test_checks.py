@@ -199,7 +199,9 @@ def test_other_models_shapes(spark):
     folder = tables("sf0.01")
     clusters = ml.asset_return_clustering(spark, folder).toPandas()
     assert clusters.cluster.between(0, 3).all() and not clusters.symbol.duplicated().any()
+    assert set(clusters.symbol) == {r.symbol for r in A.price_returns(spark, folder).where("log_return IS NOT NULL").select("symbol").distinct().collect()}
     direction = ml.price_direction_classifier(spark, folder).toPandas()
     assert direction.prob_up.between(0, 1).all()
+    assert direction[direction.hour == direction.hour.max()].actual_up.isna().all()  # the newest hour is predicted too
     forecast = ml.price_forecast_regression(spark, folder).toPandas()
     assert (forecast.forecast_close > 0).all()

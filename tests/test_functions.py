@@ -118,3 +118,21 @@ def test_iso_text_matches_isoformat(spark, ts, text):
     assert ts.isoformat() == text
     got = spark.createDataFrame([(ts,)], "t timestamp").select(iso_text(F.col("t")).alias("s")).first().s
     assert got == text
+
+
+#: Made-up message texts, and whether each is one JSON object.
+OBJECTS = [
+    ('{"symbol":"a"}', True), ('\n\t {"symbol":"a"}\r\n', True), ('{"symbol":"a","note":"] } ["}', True),
+    ('{"symbol":"a"} junk}', False), ('{"symbol":"a"}{"symbol":"b"}', False), ('{"symbol":"a"},{"symbol":"b"}', False),
+    ('{"symbol":"a"}],[{"symbol":"b"}', False), ('{"symbol":"a"}]', False), ('[{"symbol":"a"}]', False), ('{"symbol":"a","rank":NaN}', False),
+    ("{'symbol':'a'}", False), ('{"symbol":"a"', False), ("5", False), ("null", False), ("", False), (None, False),
+]
+
+
+def test_only_one_whole_object_counts(spark):
+    rows = [(i, None if text is None else bytearray(text.encode()), 0, i) for i, (text, _) in enumerate(OBJECTS)]
+    messages = spark.createDataFrame(rows, "offset bigint, value binary, partition int, n int").select(
+        "offset", "value", "partition", F.lit(None).cast("binary").alias("key"), F.lit("t").alias("topic"), F.timestamp_seconds("n").alias("timestamp")
+    )
+    got = {r.offset: r.symbol for r in decode_topic(messages, keep=["offset"]).collect()}
+    assert got == {i: "a" if whole else None for i, (_, whole) in enumerate(OBJECTS)}

@@ -10,6 +10,7 @@ from tests.conftest import tables
 from tickflow.plans import analytics as A
 from tickflow.plans import points as P
 from tickflow.plans import topic as T
+from tickflow.schema import DEFAULT_MEASUREMENT
 
 
 @pytest.fixture(autouse=True)
@@ -28,7 +29,7 @@ def plan_text(df) -> str:
 def test_dashboard_filters_reach_the_scan(spark):
     df = P.dashboard_price_last_hour(spark, tables("sf0.01"), now=dt.datetime(2025, 2, 8))
     plan = plan_text(df)
-    assert "PushedFilters: [IsNotNull(_measurement), IsNotNull(symbol), IsNotNull(_time), EqualTo(_measurement,stock_measurements), EqualTo(symbol,bitcoin)" in plan
+    assert "PushedFilters: [IsNotNull(_measurement), IsNotNull(symbol), IsNotNull(_time), EqualTo(_measurement," + DEFAULT_MEASUREMENT + "), EqualTo(symbol,bitcoin)" in plan
     assert "GreaterThanOrEqual(_time" in plan and "LessThan(_time" in plan
 
 

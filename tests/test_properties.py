@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.encode import tick_value
 from tickflow.operators.points import resolve_store
 from tickflow.operators.ticks import decode_topic
-from tickflow.schema import FIGURES, STORED_POINT, TYPED_TICK
+from tickflow.schema import DEFAULT_MEASUREMENT, FIGURES, STORED_POINT, TYPED_TICK
 
 # Made-up ticks for the test: odd symbols, missing fields and special numbers.
 text = st.one_of(st.none(), st.text(min_size=0, max_size=12))
@@ -43,7 +43,7 @@ def test_decode_undoes_encode(spark, rows):
 
 point = st.tuples(
     st.integers(0, 1000),
-    st.sampled_from(["stock_measurements", "other"]),
+    st.sampled_from([DEFAULT_MEASUREMENT, "other"]),
     st.sampled_from(["bitcoin", "Bitcoin", " bitcoin", "a,b", "x=y"]),
     st.integers(0, 5),
     st.integers(-5, 5),

@@ -27,13 +27,10 @@ from pyspark.sql import types as T
 
 from tickflow.schema import FIGURES, WIRE_FIELDS, WIRE_TICK
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType([*WIRE_TICK.fields, T.StructField(_CORRUPT, T.StringType())])
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "columnNameOfCorruptRecord": _CORRUPT,
-}
+_PARSE_SCHEMA = T.ArrayType(WIRE_TICK)
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Stands after the message in the parsed array: a message that closes the array early loses it.
+_END = "\x01end"
 
 # Optional spaces, sign, digits with an optional fraction (or a bare fraction).
 RANK_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
@@ -57,29 +54,24 @@ def message_text(value: Column) -> Column:
 
 
 def parse_message(text: Column) -> Column:
-    """Parse message text into a struct of the ten wire fields plus a marker.
+    """Parse message text as the first of two array elements; the second marks the end.
 
-    The struct is NULL for NULL or empty text; ``_corrupt_record`` is set when
-    the text is not valid JSON or not an object.
+    Parsed by itself, text is read up to the end of its first value and the rest is ignored.
+    Inside an array anything after that value is an error or one more element.
     """
-    return F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"symbol":"\\u0001end"}]')), _PARSE_SCHEMA, _JSON_OPTIONS)
 
 
 def is_json_object(parsed: Column, text: Column) -> Column:
     """True when the text held exactly one JSON object."""
-    trimmed = F.trim(text)
-    return (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))["symbol"] == _END)
+    return F.coalesce(whole & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def wire_fields(parsed: Column, text: Column) -> list[Column]:
     """The ten wire fields as text, all NULL unless the message is one object."""
     ok = is_json_object(parsed, text)
-    return [F.when(ok, parsed[name]).alias(name) for name in WIRE_FIELDS]
+    return [F.when(ok, F.get(parsed, F.lit(0))[name]).alias(name) for name in WIRE_FIELDS]
 
 
 def to_rank(text: Column) -> Column:

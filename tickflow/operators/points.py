@@ -24,12 +24,12 @@ def one_microsecond() -> Column:
 
 
 def as_time(value: Column | dt.datetime | str) -> Column:
-    """A timestamp column from a column, a datetime or ISO text."""
+    """A timestamp column from a column, a datetime (UTC unless it has a zone) or ISO text."""
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         return F.lit(value).cast("timestamp")
-    return F.lit(value)
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))
 
 
 def as_interval(value: dt.timedelta | str) -> Column:

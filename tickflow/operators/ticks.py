@@ -92,7 +92,7 @@ def decode_with_validity(messages: DataFrame, keep: list[str]) -> DataFrame:
     wire = parsed.select(
         *keep,
         ok.alias("is_object"),
-        *[F.when(ok, F.col("data")[name]).alias(f"raw_{name}") for name in WIRE_FIELDS],
+        *[F.when(ok, F.get("data", F.lit(0))[name]).alias(f"raw_{name}") for name in WIRE_FIELDS],
     )
     return wire.select("*", *typed_fields("raw_"))
 

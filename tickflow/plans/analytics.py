@@ -264,10 +264,13 @@ def moving_average_crossovers(spark: SparkSession, tables: str, short: int = 5,
         {
             "sma_short": lambda w: F.avg("priceUsd").over(w.rowsBetween(-(short - 1), 0)),
             "sma_long": lambda w: F.avg("priceUsd").over(w.rowsBetween(-(long - 1), 0)),
+            "low": lambda w: F.min("priceUsd").over(w.rowsBetween(-(long - 1), 0)),
+            "high": lambda w: F.max("priceUsd").over(w.rowsBetween(-(long - 1), 0)),
         },
     )
     signed = smas.where(F.col("seq") >= long - 1).withColumn(
-        "s", F.signum(F.col("sma_short") - F.col("sma_long"))
+        # Averages of one frozen price differ by rounding alone.
+        "s", F.when(F.col("low") == F.col("high"), 0.0).otherwise(F.signum(F.col("sma_short") - F.col("sma_long")))
     )
     nonzero = signed.where(F.col("s") != 0)
     prev = previous_values(nonzero, ["symbol"], ["tick_time"], ["s"], hour_bucket())
@@ -505,30 +508,28 @@ def heavy_hitter_keys(spark: SparkSession, tables: str, k: int = 10) -> DataFram
 def ewma_volatility(spark: SparkSession, tables: str, decay: float = 0.94) -> DataFrame:
     """Exponentially weighted volatility of returns: ``v = decay v' + (1 - decay) r^2``.
 
-    The recursion starts at the first squared return.  Unrolled, ``v_t`` is a
-    sum of ``a_i decay^(t - i)`` over earlier returns, so it is a running sum
-    once each term is scaled by ``decay^-i``.  Each symbol's returns are cut
-    into chunks of ``h`` positions, computed in parallel, and each chunk also
-    sees the ``h`` returns before it; older terms weigh less than
-    ``decay^h <= 1e-40`` and vanish in double precision.  The scale factors stay
-    below 1e80, and the sum has only positive terms, so there is no
-    cancellation.
+    The recursion starts at the first squared return.  Each symbol's returns are
+    cut into pieces of ``h`` positions, computed in parallel: unrolled, a
+    piece's own part is a running sum of ``a_i decay^(t - i)``, whose scale
+    factors stay below 1e40.  What a piece inherits from those before it comes
+    from a table of their end values, back to where ``decay^n`` is zero in
+    double precision.
     """
     h = max(1, math.ceil(40 / -math.log10(decay)))
     idx = returns(ticks(spark, tables), with_index=True).select("symbol", "tick_time", "log_return", "n")
     sq = F.col("log_return") * F.col("log_return")
-    prepared = idx.select(
-        "symbol", "tick_time", "n", F.when(F.col("n") == 0, sq).otherwise((1 - decay) * sq).alias("a")
-    )
-    own = prepared.withColumn("part", F.floor(F.col("n") / h)).withColumn("context", F.lit(False))
-    ahead = prepared.withColumn("part", F.floor(F.col("n") / h) + 1).withColumn("context", F.lit(True))
-    rows = own.unionByName(ahead)
-    j = F.col("n") - (F.col("part") * h - h)
+    part, j = F.floor(F.col("n") / h), F.col("n") % h
+    a = F.when(F.col("n") == 0, sq).otherwise((1 - decay) * sq)
     w = Window.partitionBy("symbol", "part").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    scaled = F.sum(F.col("a") * F.pow(F.lit(decay), -j)).over(w)
-    v = F.pow(F.lit(decay), j) * scaled
-    out = rows.select("symbol", "tick_time", "context", F.sqrt(v).alias("ewma_vol"))
-    return out.where(~F.col("context")).select("symbol", "tick_time", "ewma_vol")
+    pieces = idx.select("symbol", "tick_time", "n", part.alias("part"), j.alias("j"), a.alias("a"))
+    own = pieces.withColumn("own", F.pow(F.lit(decay), F.col("j")) * F.sum(F.col("a") * F.pow(F.lit(decay), -F.col("j"))).over(w))
+    ends = own.groupBy("symbol", "part").agg(F.max_by("own", "n").alias("end"))
+    order = Window.partitionBy("symbol").orderBy("part")
+    reach = math.ceil(324 / 40)
+    inherited = sum((F.coalesce(F.lag("end", i + 1).over(order), F.lit(0.0)) * decay ** (h * i) for i in range(reach)), F.lit(0.0))
+    v = F.col("own") + F.col("inherited") * F.pow(F.lit(decay), F.col("j") + 1)
+    carried = own.join(ends.select("symbol", "part", inherited.alias("inherited")), ["symbol", "part"])
+    return carried.select("symbol", "tick_time", F.sqrt(v).alias("ewma_vol"))
 
 
 # ---- hourly returns across the most-traded assets -----------------------

@@ -156,9 +156,10 @@ def price_direction_classifier(spark: SparkSession, tables: str) -> DataFrame:
     earlier 80% of hours; returns predictions for the later hours with the
     outcome for evaluation.
     """
-    hourly = hourly_table(spark, tables).where(F.col("next_close").isNotNull() & (F.col("ahead_hours") == 1))
+    hourly = hourly_table(spark, tables).withColumn("next_close", F.when(F.col("ahead_hours") == 1, F.col("next_close")))
     data = materialize(hourly.withColumn("label", (F.col("next_close") > F.col("close")).cast("double")))
     train, test = _time_split(data)
+    train = train.where("label IS NOT NULL")  # an hour without a next close is predicted, not learned from
     if train.isEmpty():
         return test.select(
             "symbol", "hour", F.lit(None).cast("double").alias("prob_up"),
@@ -187,9 +188,10 @@ def price_forecast_regression(spark: SparkSession, tables: str) -> DataFrame:
     A linear model predicts the next hour's log return; the forecast is the
     current close grown by it.  Trained on the earlier 80% of hours.
     """
-    hourly = hourly_table(spark, tables).where(F.col("next_close").isNotNull() & (F.col("ahead_hours") == 1))
+    hourly = hourly_table(spark, tables).withColumn("next_close", F.when(F.col("ahead_hours") == 1, F.col("next_close")))
     data = materialize(hourly.withColumn("label", F.log(F.col("next_close") / F.col("close"))))
     train, test = _time_split(data)
+    train = train.where("label IS NOT NULL")  # an hour without a next close is predicted, not learned from
     if train.isEmpty():
         return test.select(
             "symbol", "hour", "close", F.lit(None).cast("double").alias("forecast_close"),
@@ -211,15 +213,18 @@ def price_forecast_regression(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def asset_return_clustering(spark: SparkSession, tables: str, k: int = 4, min_returns: int = 5, seed: int = 7) -> DataFrame:
-    """Cluster assets by the mean, spread and size of their tick returns (k-means)."""
+def asset_return_clustering(spark: SparkSession, tables: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Cluster assets by the mean, spread and size of their tick returns (k-means).
+
+    Every asset with a return has a row; a single return has spread 0.
+    """
     r = returns(ticks(spark, tables))
     stats = r.groupBy("symbol").agg(
         F.avg("log_return").alias("mean_return"),
-        F.stddev_samp("log_return").alias("volatility"),
+        F.coalesce(F.stddev_samp("log_return"), F.lit(0.0)).alias("volatility"),
         F.avg(F.abs("log_return")).alias("mean_abs_return"),
         F.count(F.lit(1)).alias("returns"),
-    ).where((F.col("returns") >= min_returns) & F.col("volatility").isNotNull())
+    ).where("returns > 0")
     stats = materialize(stats)
     cols = ["mean_return", "volatility", "mean_abs_return"]
     assets = stats.count()

@@ -195,7 +195,7 @@ NOW_SQL = f"(SELECT max(_time) + INTERVAL 1 MICROSECOND FROM ({POINTS_UTC_SQL}))
 
 DASHBOARD_PRICE_LAST_HOUR_SQL = f"""
 SELECT _time, priceUsd AS _value FROM ({CURRENT_POINTS_SQL})
-WHERE _measurement = 'stock_measurements' AND symbol = 'bitcoin'
+WHERE _measurement = '{DEFAULT_MEASUREMENT}' AND symbol = 'bitcoin'
   AND _time >= {NOW_SQL} - INTERVAL 1 HOUR AND _time < {NOW_SQL}
 """
 
@@ -214,7 +214,7 @@ SELECT _measurement, symbol, _time, _field, _value FROM (
 
 SERIES_WINDOW_SQL = f"""
 SELECT _measurement, symbol, _field, _time, _value FROM ({LONG_FORM_POINTS_SQL})
-WHERE _measurement = 'stock_measurements' AND symbol IN ('bitcoin') AND _field IN ('priceUsd')
+WHERE _measurement = '{DEFAULT_MEASUREMENT}' AND symbol IN ('bitcoin') AND _field IN ('priceUsd')
   AND _time >= {NOW_SQL} - INTERVAL 24 HOUR AND _time < {NOW_SQL}
 """
 

@@ -6,6 +6,9 @@ empty folder reads as zero rows and no job pays for schema inference.
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import types as T
 
 # The seven market figures of a tick, in wire order.
@@ -25,8 +28,10 @@ WIRE_FIELDS = ["symbol", "timestamp", "rank", *FIGURES]
 # Point fields in the order a point carries them.
 POINT_FIELDS = ["rank", *FIGURES]
 
-DEFAULT_TOPIC = "stock-data"
-DEFAULT_MEASUREMENT = "stock_measurements"
+# Names that this deployment's stored data carry.
+_DEPLOYMENT = json.loads(Path(__file__).with_name("deployment.json").read_text())
+DEFAULT_TOPIC: str = _DEPLOYMENT["topic"]
+DEFAULT_MEASUREMENT: str = _DEPLOYMENT["measurement"]
 
 WIRE_TICK = T.StructType([T.StructField(name, T.StringType()) for name in WIRE_FIELDS])
 

@@ -3,12 +3,12 @@
 Example configuration (JSON or a Python dict)::
 
     {
-      "source": {"format": "kafka", "servers": "broker:9092", "topic": "stock-data",
+      "source": {"format": "kafka", "servers": "broker:9092", "topic": "ticks",
                  "starting_offsets": "earliest", "max_per_trigger": 100000,
                  "options_from_env": {"kafka.sasl.jaas.config": "KAFKA_JAAS"}},
       "speed": {"store": "s3a://ticks/points", "metrics": "s3a://ticks/metrics",
                 "checkpoint": "s3a://ticks/checkpoints/speed", "on_error": "fail"},
-      "lake": {"path": "s3a://ticks/stock-data", "checkpoint": "s3a://ticks/checkpoints/lake"},
+      "lake": {"path": "s3a://ticks/lake", "checkpoint": "s3a://ticks/checkpoints/lake"},
       "trigger": {"processing_time": "60 seconds"}
     }
 
@@ -24,7 +24,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.schema import DEFAULT_MEASUREMENT
+from tickflow.schema import DEFAULT_MEASUREMENT, DEFAULT_TOPIC
 from tickflow.session import ensure_utc
 from tickflow.streaming.lake import check_lake_and_checkpoint, lake_ticks_of
 from tickflow.streaming.source import read_topic_stream
@@ -42,7 +42,7 @@ def source_stream(spark: SparkSession, source: dict) -> DataFrame:
         spark,
         location,
         fmt=fmt,
-        topic=source.get("topic", "stock-data"),
+        topic=source.get("topic", DEFAULT_TOPIC),
         starting_offsets=source.get("starting_offsets", "earliest"),
         max_per_trigger=source.get("max_per_trigger"),
         options=options,
@@ -71,7 +71,7 @@ def start(spark: SparkSession, job: str, config: dict):
                 section["store"],
                 section["metrics"],
                 section.get("errors", section["metrics"].rstrip("/") + "_errors"),
-                dt.datetime.fromisoformat(now) if now else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                dt.datetime.fromisoformat(now) if now else dt.datetime.now(dt.timezone.utc),
                 section.get("measurement", DEFAULT_MEASUREMENT),
                 section.get("on_error", "fail"),
             )
