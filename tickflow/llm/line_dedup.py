@@ -70,33 +70,51 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     n = F.size("codes")
     sets = _lines(docs).select(*LINE, F.sort_array(F.transform(_word_hashes(F.col("line")), code)).alias("codes")).where(n > 0)
     first_words = F.slice("codes", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
-    # One bit for each word: sets differ in at least as many words as these differ in bits.
-    bits = F.aggregate("codes", F.lit(0).cast("bigint"), lambda found, c: found.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), c.bitwiseAND(F.lit(63)).cast("int"))))
+    # Each word turns one of 64 bits over: sets differ in at least as many words as these differ in bits.
+    bits = F.aggregate("codes", F.lit(0).cast("bigint"), lambda found, c: found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), c.bitwiseAND(F.lit(63)).cast("int"))))
     short = F.transform(first_words, lambda c: c.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
     sets = written(sets.select(*LINE, n.alias("n"), F.xxhash64("codes").alias("set"), bits.alias("bits"), short.alias("prefix")), "line-sets")
 
     place = F.struct(*LINE)
     firsts = sets.groupBy("set").agg(F.min(F.struct(*LINE, "n", "bits", "prefix")).alias("f"))
     firsts = written(firsts.select("set", F.struct(*(F.col(f"f.{c}") for c in LINE)).alias("first"), "f.n", "f.bits", "f.prefix"), "first-lines")
-    # Sets of up to 3 words are alike only when they are equal.
-    tokens = firsts.where(F.col("n") > 3).select("set", "n", "bits", F.posexplode("prefix").alias("at", "code"))
-    a, b = tokens.alias("a"), tokens.alias("b")
-    shared = F.ceil((F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9)
-    possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))  # if this is the first word they share
-    near = (F.col("a.n") >= F.col("b.n") * similarity - 1e-9) & (F.col("b.n") >= F.col("a.n") * similarity - 1e-9)
-    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    meets = (F.col("a.code") == F.col("b.code")) & (F.col("a.set") < F.col("b.set")) & near & (possible >= shared) & (differ <= F.col("a.n") + F.col("b.n") - 2 * shared)
-    met = written(a.join(b, meets).select(F.col("a.set").alias("s"), F.col("b.set").alias("t")).distinct(), "met-sets")
     lines = firsts.select("set", "first")
-    met = met.join(lines.toDF("s", "x"), "s").join(lines.toDF("t", "y"), "t")
-    pairs = written(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), "line-pairs")
-
-    keys = pairs.select("a.*").unionByName(pairs.select("b.*")).distinct()
-    texts = _lines(docs.where(_key_filter(keys, "doc_id"))).select(place.alias("line_id"), "line").where(_key_filter(keys.select(place.alias("line_id")), "line_id"))
-    words = written(texts.dropDuplicates(["line_id"]).select("line_id", _word_hashes(F.col("line")).alias("words")), "candidate-lines")
-    both = pairs.join(words.toDF("a", "x"), "a").join(words.toDF("b", "y"), "b")
-    overlap = F.size(F.array_intersect("x", "y"))
-    alike = both.where(overlap >= (F.size("x") + F.size("y") - overlap) * similarity - 1e-9).select("b.*").distinct()
+
+    def words_of(rows: DataFrame) -> DataFrame:
+        """The first words of each set; sets of up to 3 words are alike only when they are equal."""
+        return rows.where(F.col("n") > 3).select("set", "n", "bits", F.col("first.doc_id").alias("doc_id"), F.posexplode("prefix").alias("at", "code"))
+
+    def may_be_alike(a: str, b: str) -> Column:
+        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+        shared = F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-9)
+        possible = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))  # if this is the first word they share
+        differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+        return (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9) & (possible >= shared) & (differ <= n + m - 2 * shared)
+
+    def later_of_alike(met: DataFrame) -> DataFrame:
+        """``set, line`` of the later one of each pair (``s``, ``t``) that is alike in full."""
+        met = written(met.select(F.least("s", "t").alias("s"), F.greatest("s", "t").alias("t")).distinct(), "met-sets")
+        placed = met.join(lines.toDF("s", "x"), "s").join(lines.toDF("t", "y"), "t")
+        later = F.when(F.col("x") < F.col("y"), F.col("t")).otherwise(F.col("s"))
+        pairs = written(placed.select(later.alias("set"), F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), "line-pairs")
+        keys = written(pairs.select("a.*").unionByName(pairs.select("b.*")).distinct(), "candidates")
+        texts = _lines(docs.where(_key_filter(keys, "doc_id"))).select(place.alias("line_id"), "line").where(_key_filter(keys.select(place.alias("line_id")), "line_id"))
+        words = written(texts.dropDuplicates(["line_id"]).select("line_id", _word_hashes(F.col("line")).alias("words")), "candidate-lines")
+        both = pairs.join(words.toDF("a", "v"), "a").join(words.toDF("b", "w"), "b")
+        overlap = F.size(F.array_intersect("v", "w"))
+        alike = overlap >= (F.size("v") + F.size("w") - overlap) * similarity - 1e-9
+        return written(both.where(alike).select("set", F.col("b").alias("line")).distinct(), "alike-lines")
+
+    # Lines of a large group of near copies mostly match the first with the same word and size.
+    # Those are settled by one pair each; only the others are compared with all that they meet.
+    tokens = words_of(firsts).alias("t")
+    heads = words_of(firsts).groupBy("code", "n").agg(F.min_by(F.struct("set", "bits", "at"), "doc_id").alias("h")).select("code", "n", "h.*").alias("h")
+    same = (F.col("t.code") == F.col("h.code")) & (F.col("t.n") == F.col("h.n")) & (F.col("t.set") != F.col("h.set"))
+    settled = later_of_alike(tokens.join(heads, same & may_be_alike("t", "h")).select(F.col("t.set").alias("s"), F.col("h.set").alias("t")))
+    rest = words_of(firsts.join(settled.select("set").distinct(), "set", "left_anti")).alias("r")
+    meets = (F.col("t.code") == F.col("r.code")) & (F.col("t.set") != F.col("r.set")) & may_be_alike("t", "r")
+    others = later_of_alike(tokens.join(rest, meets).select(F.col("t.set").alias("s"), F.col("r.set").alias("t")))
+    alike = settled.unionByName(others).select("line.*")
 
     copies = sets.select(*LINE, "set").join(lines, "set").where(place != F.col("first")).select(*LINE)
     return copies.unionByName(alike).distinct()
