@@ -106,11 +106,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         return written(both.where(alike).select("set", F.col("b").alias("line")).distinct(), "alike-lines")
 
     # Lines of a large group of near copies mostly match the first with the same word and size.
-    # Those are settled by one pair each; only the others are compared with all that they meet.
+    # Each is compared with the earliest such line alone; only those that this doesn't settle are
+    # compared with all that they meet.
     tokens = words_of(firsts).alias("t")
-    heads = words_of(firsts).groupBy("code", "n").agg(F.min_by(F.struct("set", "bits", "at"), "doc_id").alias("h")).select("code", "n", "h.*").alias("h")
+    heads = words_of(firsts).groupBy("code", "n").agg(F.min(F.struct("doc_id", "set", "bits", "at")).alias("h")).select("code", "n", "h.*").alias("h")
     same = (F.col("t.code") == F.col("h.code")) & (F.col("t.n") == F.col("h.n")) & (F.col("t.set") != F.col("h.set"))
-    settled = later_of_alike(tokens.join(heads, same & may_be_alike("t", "h")).select(F.col("t.set").alias("s"), F.col("h.set").alias("t")))
+    nearest = tokens.join(heads, same & may_be_alike("t", "h")).groupBy(F.col("t.set").alias("s")).agg(F.min(F.struct("h.doc_id", "h.set")).alias("h"))
+    settled = later_of_alike(nearest.select("s", F.col("h.set").alias("t")))
     rest = words_of(firsts.join(settled.select("set").distinct(), "set", "left_anti")).alias("r")
     meets = (F.col("t.code") == F.col("r.code")) & (F.col("t.set") != F.col("r.set")) & may_be_alike("t", "r")
     others = later_of_alike(tokens.join(rest, meets).select(F.col("t.set").alias("s"), F.col("r.set").alias("t")))
