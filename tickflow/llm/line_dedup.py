@@ -17,7 +17,7 @@ from tickflow.llm.tables import written
 COUNTED_HASHES = 1 << 16
 #: Bits of a filter for keys; keys that it lets through by chance are dropped by the join after it.
 FILTER_BITS = 1 << 24
-WHITE_SPACE = "\t\r\x0b\x0c"
+WHITE_SPACE = " \t\r\x0b\x0c"
 LINE = ["doc_id", "version", "line_no"]
 
 
@@ -33,21 +33,17 @@ def _key_filter(keys: DataFrame, *columns: str) -> Column:
 
 def _word_levels(docs: DataFrame) -> Column:
     """How common words are, by hash: an array with two steps to a doubling."""
-    hashes = _lines(docs).select(F.explode(_word_hashes(F.col("line"))).alias("h"))
-    counts = hashes.groupBy(F.col("h").bitwiseAND(F.lit(COUNTED_HASHES - 1)).alias("slot")).agg(F.count("*").alias("n"))
+    words = docs.select(F.explode(F.split("text", f"[\n{WHITE_SPACE}]+")).alias("w"))
+    counts = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(COUNTED_HASHES - 1)).alias("slot")).agg(F.count("*").alias("n"))
     levels = ["0"] * COUNTED_HASHES
     for slot, level in counts.select("slot", F.floor(F.log2("n") * 2)).collect():  # as many rows at any size
         levels[slot] = str(level)
     return F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.translate(line, WHITE_SPACE, " " * len(WHITE_SPACE)), " ")
-
-
 def _word_hashes(line: Column) -> Column:
     """The line's set of words, as hashes."""
-    return F.array_remove(F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+    return F.array_remove(F.array_distinct(F.transform(F.split(line, f"[{WHITE_SPACE}]+"), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
