@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLE_NAMES = ["assets", "snapshots", "topic_messages", "tick_reviews", "lake_ticks", "stored_points"]
+TABLE_NAMES = ["assets", "snapshots", "topic_messages", "tick_reviews", "lake_ticks", "stored_points", "stream_commits", "serving_documents"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -68,6 +68,28 @@ def is_json_object(parsed: Column, text: Column) -> Column:
     return F.coalesce(whole & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
+def value_kinds(text: Column) -> Column:
+    """Each top-level key of a JSON object with the kind of its value: text, number, null or other.
+
+    An array of ``key, kind``, NULL unless the text is exactly one object; a repeated key stands as often as it occurs.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"\\u0001end":0}]')), "array<map<string,variant>>", _JSON_OPTIONS)
+    whole = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, F.lit(1)), F.lit(_END)) & text.rlike(r"^[ \t\r\n]*\{")
+
+    def kind(value: Column) -> Column:
+        name = F.schema_of_variant(value)
+        return (
+            F.when(value.isNull() | (name == "VOID"), "null")
+            .when(name == "STRING", "text")
+            .when(name.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), "number")
+            .otherwise("other")
+        )
+
+    pairs = F.map_entries(F.get(parsed, F.lit(0)))
+    kinds = F.transform(pairs, lambda p: F.struct(p["key"].alias("key"), kind(p["value"]).alias("kind")))
+    return F.when(whole, kinds)
+
+
 def wire_fields(parsed: Column, text: Column) -> list[Column]:
     """The ten wire fields as text, all NULL unless the message is one object."""
     ok = is_json_object(parsed, text)

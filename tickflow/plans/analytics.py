@@ -156,6 +156,30 @@ def market_dominance_hourly(spark: SparkSession, tables: str, symbol: str = "bit
     return per_hour.withColumn("dominance", F.col("asset_cap") / F.col("total_cap"))
 
 
+def market_index_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """An index of all assets' prices per UTC hour, weighted by market cap; the first hour is 100.
+
+    An hour changes the index by the mean price change, since the hour before
+    it in the data, of the assets that ticked in both.
+    """
+    positive = usable() & (F.col("priceUsd") > 0) & usable("marketCapUsd") & (F.col("marketCapUsd") > 0)
+    last = ticks(spark, tables).where(positive).groupBy("symbol", hour_bucket().alias("hour")).agg(
+        F.max_by("priceUsd", "tick_time").alias("price"), F.max_by("marketCapUsd", "tick_time").alias("cap")
+    )
+    before = Window.partitionBy("symbol").orderBy("hour")  # a row per hour, however often the asset ticks
+    old_price, old_cap = F.lag("price").over(before), F.lag("cap").over(before)
+    moves = last.select("hour", F.lag("hour").over(before).alias("since"), (F.col("price") / old_price).alias("ratio"), old_cap.alias("weight"))
+    by_step = moves.groupBy("hour", "since").agg(
+        (F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).alias("change"), F.count("ratio").alias("assets")
+    )
+    # An asset that skipped the hour before has an older `since`: of an hour's steps only the one from that hour counts.
+    steps = by_step.groupBy("hour").agg(F.max_by(F.struct("since", "change", "assets"), "since").alias("s"))
+    hours = Window.orderBy("hour")
+    joined = steps.select("hour", F.when(F.col("s.since") == F.lag("hour").over(hours), F.col("s")).alias("s"))
+    level = F.lit(100.0) * F.exp(F.sum(F.coalesce(F.ln("s.change"), F.lit(0.0))).over(hours))
+    return joined.select("hour", level.alias("index_level"), F.coalesce("s.assets", F.lit(0)).cast("bigint").alias("assets"))
+
+
 def top_k_market_cap_hourly(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The k largest assets by market cap in each UTC hour."""
     caps = _hourly_latest(ticks(spark, tables), "marketCapUsd")
@@ -680,6 +704,18 @@ SELECT hour, count(*) AS symbols, sum(cap) AS total_cap, max(cap) FILTER (WHERE
 FROM ({_HOURLY_CAP}) GROUP BY hour
 """
 
+MARKET_INDEX_HOURLY_SQL = f"""
+WITH clean AS ({CLEAN_TICKS_SQL}),
+last AS (SELECT symbol, date_trunc('hour', tick_time) AS hour, arg_max(priceUsd, tick_time) AS price, arg_max(marketCapUsd, tick_time) AS cap
+         FROM clean WHERE isfinite(priceUsd) AND priceUsd > 0 AND isfinite(marketCapUsd) AND marketCapUsd > 0 GROUP BY ALL),
+hours AS (SELECT hour, lag(hour) OVER (ORDER BY hour) AS since FROM (SELECT DISTINCT hour FROM last)),
+steps AS (SELECT h.hour, sum(o.cap * n.price / o.price) / sum(o.cap) AS change, count(o.cap) AS assets
+          FROM hours h LEFT JOIN last o ON o.hour = h.since LEFT JOIN last n ON n.hour = h.hour AND n.symbol = o.symbol
+          WHERE o.symbol IS NULL OR n.symbol IS NOT NULL GROUP BY ALL)
+SELECT hour, 100 * exp(sum(coalesce(ln(change), 0)) OVER (ORDER BY hour)) AS index_level, coalesce(assets, 0) AS assets
+FROM hours LEFT JOIN steps USING (hour)
+"""
+
 TOP_K_MARKET_CAP_HOURLY_SQL = f"""
 SELECT hour, place, symbol, cap AS marketCapUsd FROM (
   SELECT *, row_number() OVER (PARTITION BY hour ORDER BY cap DESC, symbol) AS place FROM ({_HOURLY_CAP})

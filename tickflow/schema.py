@@ -108,6 +108,19 @@ TICK_REVIEW = T.StructType(
     ]
 )
 
+# Progress of a topic consumer: `end_offset` is the next offset it will read.
+STREAM_COMMIT = T.StructType(
+    [
+        T.StructField("commit_id", T.LongType()),
+        T.StructField("consumer", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("start_offset", T.LongType()),
+        T.StructField("end_offset", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
 # One asset entry of a price-API response.  Every key is read as text so a
 # number, a string or a null all survive; `name`, `symbol` and `explorer` are
 # only used by the catalog jobs.
@@ -121,4 +134,6 @@ TABLES = {
     "tick_reviews": TICK_REVIEW,
     "lake_ticks": TYPED_TICK,
     "stored_points": STORED_POINT,
+    "stream_commits": STREAM_COMMIT,
+    "serving_documents": TYPED_TICK,
 }
