@@ -29,7 +29,9 @@ from tickflow.operators.points import (
     series_range,
 )
 from tickflow.plans.base import load
-from tickflow.schema import DEFAULT_MEASUREMENT
+from tickflow.schema import DEFAULT_MEASUREMENT, STORED_POINT
+from tickflow.session import fresh_dir
+from tickflow.sinks import versioned
 
 TimeArg = dt.datetime | str | Column | None
 
@@ -68,15 +70,22 @@ def point_retention_compaction(
     tables: str,
     now: TimeArg = None,
     retention: dt.timedelta | str = "7 days",
+    target: str | None = None,
 ) -> DataFrame:
-    """Current points no older than the retention, whatever their measurement."""
-    stored = load(spark, tables, "stored_points")
-    kept = retention_filter(stored, _now(stored, now), retention)
-    return resolve_store(kept).select(*POINT_COLUMNS)
+    """Rewrite the store to its current points no older than the retention, whatever their measurement.
+
+    The compacted store goes to ``target``, by default a new folder, and is read back from there.
+    """
+    target = target or fresh_dir(spark, "points-compacted")
+    compact_store(spark, load(spark, tables, "stored_points"), target, now, retention)
+    return versioned.read_current(spark, target, STORED_POINT).select(*POINT_COLUMNS)
 
 
-def line_protocol_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Current points as line-protocol text, one line per point."""
+def line_protocol_export(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Write current points as line-protocol text files, one line per point; return each point's line.
+
+    The files go to a folder ``lines`` in ``target``, by default a new folder.
+    """
     points = resolve_store(load(spark, tables, "stored_points"))
     line = line_protocol(
         F.col("_measurement"),
@@ -84,7 +93,9 @@ def line_protocol_export(spark: SparkSession, tables: str) -> DataFrame:
         F.col("_time"),
         {name: F.col(name) for name in POINT_FIELDS},
     )
-    return points.select(*POINT_KEY, line.alias("line"))
+    lines = points.select(*POINT_KEY, line.alias("line"))
+    lines.select("line").write.text(f"{target or fresh_dir(spark, 'line-protocol')}/lines")
+    return lines
 
 
 def series_long_form(spark: SparkSession, tables: str) -> DataFrame:
@@ -254,8 +265,6 @@ def compact_store(
     a stop midway leaves the previous version live.  Rows keep the store's
     columns, partitioned by date.
     """
-    from tickflow.sinks import versioned
-
     kept = retention_filter(stored, _now(stored, now), retention)
     latest = kept.groupBy(*POINT_KEY).agg(F.max_by(F.struct("write_id", "batch_id"), "write_id").alias("w"))
     current = resolve_store(kept).join(latest, POINT_KEY).select(

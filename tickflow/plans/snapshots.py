@@ -11,20 +11,25 @@ from tickflow.operators.snapshots import (
     outcome,
     parse_body,
     snapshot_scan,
+    tick_encode,
     tick_project,
 )
 from tickflow.plans.base import load
+from tickflow.session import fresh_dir
+from tickflow.sinks.topic import publish
 
 DEFAULT_LIMIT = 20
+TOPIC_PARTITIONS = 6
 
 
-def snapshot_publish(spark: SparkSession, tables: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """The wire ticks the producer publishes: one per object among the first ``limit`` entries.
+def snapshot_publish(spark: SparkSession, tables: str, limit: int = DEFAULT_LIMIT, target: str | None = None) -> DataFrame:
+    """Publish one tick per object among each response's first ``limit`` entries; return the ticks.
 
-    Write them to the topic with :func:`tickflow.sinks.topic.publish`.
+    The messages are appended to the topic in the folder ``target``, by default a new one.
     """
-    snapshots = load(spark, tables, "snapshots")
-    return tick_project(snapshot_scan(snapshots, limit=limit))
+    wire = tick_project(snapshot_scan(load(spark, tables, "snapshots"), limit=limit))
+    publish(tick_encode(wire, TOPIC_PARTITIONS), target or fresh_dir(spark, "topic"), partitions=TOPIC_PARTITIONS)
+    return wire
 
 
 def validation(snapshots: DataFrame) -> DataFrame:
