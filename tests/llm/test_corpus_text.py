@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -139,6 +140,59 @@ def test_license_phrases_and_rules(spark):
     assert len(licenses.rules()) > 200
 
 
+def labels_of(text: str) -> set[str]:
+    line = b" " + b" ".join(text.encode().translate(licenses.NORMAL).split()) + b" "
+    return {label for _, _, label, _ in licenses._detect(line, licenses.rules())}
+
+
+def match_of(tree, rng: random.Random) -> str:
+    """A random text that a parsed pattern matches; optional parts come or not."""
+    out = ""
+    for op, value in tree:
+        match str(op):
+            case "LITERAL":
+                out += chr(value)
+            case "NOT_LITERAL":
+                out += "q"
+            case "IN":
+                kind, first = rng.choice(value)
+                out += chr(first if str(kind) == "LITERAL" else rng.randint(*first))
+            case "BRANCH":
+                out += match_of(rng.choice(value[1]), rng)
+            case "SUBPATTERN":
+                out += match_of(value[3], rng)
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                out += "".join(match_of(value[2], rng) for _ in range(rng.randint(value[0], value[1])))
+            case other:
+                assert other in ("ASSERT", "ASSERT_NOT"), other
+    return out
+
+
+def test_no_license_rule_is_ruled_out_where_it_matches():
+    rng = random.Random(8)
+    ordered = licenses.rules()
+    for rule in ordered:
+        tree = re._parser.parse(rule.pattern.pattern.decode())
+        for _ in range(40):
+            line = match_of(tree, rng).encode() + b" "
+            assert rule.pattern.search(line) and rule in licenses._possible(line, ordered), line
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("This dataset is available under CC BY 4.0.", "cc-by"),
+        ("released under GPL-3.0", "gpl-3"),
+        ("Creative Commons Attribution-Share Alike License", "cc-by-sa"),
+        ("Creative Commons Attribution-Non-Commercial License", "cc-by-nc"),
+        ("the Expat license", "mit"),
+        ("Creative Commons Zero 1.0 Universal Public Domain Dedication", "cc0"),
+    ],
+)
+def test_licenses_named_without_other_hints(text, label):
+    assert labels_of(text) == {label}
+
+
 # Made-up pages: each text that must be left out says so.
 PAGE = """<html><head><title>out</title></head><body><nav><a href=x>out out</a></nav><div class="cookie-notice">out out</div>{open}<h1>A &amp; B</h1>
 <p>One <b>tw</b>o<br>three<div class="ad">out of it</div><p>Four &lt;five<form>out</form><script>out</script></p>{close}<section id="comments"><p>out out out out</p></section>

@@ -1,7 +1,7 @@
 """Find licences named in texts: fixed phrases, and ordered signature rules over the words.
 
 Every licence of the catalogue gives several regular expressions, one for each way of citing it.
-A rule is tried only where its keyword occurs.  Detections that overlap are resolved: one that
+A rule is tried only where the words occur that each of its matches holds.  Detections that overlap are resolved: one that
 lies inside another of the same or a higher priority is dropped.
 """
 
@@ -21,87 +21,88 @@ NORMAL = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(25
 #: Places where exactly these words stand one after the other always count.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: label | keyword that every citation holds | the name as a pattern over lower-case words | the identifier as words
+#: label | starts of words, one of which is in every form of the name and identifier | the name as a pattern over lower-case words | the identifier as words
 CATALOGUE = """
-afl-3 | academic | academic free licen[sc]e(?: version| v)? 3(?: 0)? | afl 3 0
-agpl-3 | affero | (?:gnu )?affero general public licen[sc]e(?: version| v)? 3(?: 0)? | agpl 3 0(?: only| or later)?
+afl-3 | academic afl | academic free licen[sc]e(?: version| v)? 3(?: 0)? | afl 3 0
+agpl-3 | affero agpl | (?:gnu )?affero general public licen[sc]e(?: version| v)? 3(?: 0)? | agpl 3 0(?: only| or later)?
 apache-1.1 | apache | apache(?: software)? licen[sc]e(?: version| v)? 1 1 | apache 1 1
 apache-2 | apache | apache(?: software)? licen[sc]e(?: version| v)? 2(?: 0)? | apache 2 0
-apsl-2 | apple | apple public source licen[sc]e(?: version| v)? 2(?: 0)? | apsl 2 0
+apsl-2 | apple apsl | apple public source licen[sc]e(?: version| v)? 2(?: 0)? | apsl 2 0
 artistic-1 | artistic | artistic licen[sc]e(?: version| v)? 1(?: 0)? | artistic 1 0
 artistic-2 | artistic | artistic licen[sc]e(?: version| v)? 2(?: 0)? | artistic 2 0
 beerware | beerware | beerware licen[sc]e | beerware
 blueoak-1 | blue | blue oak model licen[sc]e(?: version| v)? 1(?: 0 0)? | blueoak 1 0 0
-bsd-0 | zero | (?:bsd zero clause|zero clause bsd) licen[sc]e | 0bsd
-bsd-2 | bsd | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd) licen[sc]e | bsd 2 clause
+bsd-0 | zero 0bsd | (?:bsd zero clause|zero clause bsd) licen[sc]e | 0bsd
+bsd-2 | bsd freebsd | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd) licen[sc]e | bsd 2 clause
 bsd-3 | bsd | (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd) licen[sc]e | bsd 3 clause
 bsd-4 | bsd | (?:original bsd|bsd 4 clause|4 clause bsd|four clause bsd) licen[sc]e | bsd 4 clause
-bsl-1 | boost | boost software licen[sc]e(?: version| v)? 1(?: 0)? | bsl 1 0
-busl-1.1 | business | business source licen[sc]e(?: version| v)? 1 1 | busl 1 1
-cc-by | attribution | creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)? licen[sc]e | cc by(?: [1-4] [05])?
-cc-by-nc | noncommercial | creative commons attribution non ?commercial(?: [1-4] [05])?(?: international| unported| generic)? licen[sc]e | cc by nc(?: [1-4] [05])?
-cc-by-nc-nd | noderiv | creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: [1-4] [05])?(?: international| unported)? licen[sc]e | cc by nc nd(?: [1-4] [05])?
-cc-by-nc-sa | sharealike | creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?(?: international| unported)? licen[sc]e | cc by nc sa(?: [1-4] [05])?
-cc-by-nd | noderiv | creative commons attribution no ?deriv(?:ative)?s?(?: [1-4] [05])?(?: international| unported)? licen[sc]e | cc by nd(?: [1-4] [05])?
-cc-by-sa | sharealike | creative commons attribution share ?alike(?: [1-4] [05])?(?: international| unported)? licen[sc]e | cc by sa(?: [1-4] [05])?
-cc0 | cc0 | (?:creative commons )?(?:cc0|zero)(?: 1 0)?(?: universal)?(?: public domain dedication| licen[sc]e) | cc0 1 0
-cddl-1 | distribution | common development and distribution licen[sc]e(?: version| v)? 1(?: 0)? | cddl 1 0
+bsl-1 | boost bsl | boost software licen[sc]e(?: version| v)? 1(?: 0)? | bsl 1 0
+busl-1.1 | business busl | business source licen[sc]e(?: version| v)? 1 1 | busl 1 1
+cc-by | creative cc | creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)? licen[sc]e | cc by(?: [1-4] [05])?
+cc-by-nc | creative cc | creative commons attribution non ?commercial(?: [1-4] [05])?(?: international| unported| generic)? licen[sc]e | cc by nc(?: [1-4] [05])?
+cc-by-nc-nd | creative cc | creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: [1-4] [05])?(?: international| unported)? licen[sc]e | cc by nc nd(?: [1-4] [05])?
+cc-by-nc-sa | creative cc | creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?(?: international| unported)? licen[sc]e | cc by nc sa(?: [1-4] [05])?
+cc-by-nd | creative cc | creative commons attribution no ?deriv(?:ative)?s?(?: [1-4] [05])?(?: international| unported)? licen[sc]e | cc by nd(?: [1-4] [05])?
+cc-by-sa | creative cc | creative commons attribution share ?alike(?: [1-4] [05])?(?: international| unported)? licen[sc]e | cc by sa(?: [1-4] [05])?
+cc0 | cc0 zero | (?:creative commons )?(?:cc0|zero)(?: 1 0)?(?: universal)?(?: public domain dedication| licen[sc]e) | cc0 1 0
+cddl-1 | development cddl | common development and distribution licen[sc]e(?: version| v)? 1(?: 0)? | cddl 1 0
 cecill-2.1 | cecill | cecill(?: free software)? licen[sc]e(?: agreement)?(?: version| v)? 2 1 | cecill 2 1
-cpal-1 | attribution | common public attribution licen[sc]e(?: version| v)? 1(?: 0)? | cpal 1 0
-cpl-1 | common | common public licen[sc]e(?: version| v)? 1(?: 0)? | cpl 1 0
-ecl-2 | educational | educational community licen[sc]e(?: version| v)? 2(?: 0)? | ecl 2 0
-epl-1 | eclipse | eclipse public licen[sc]e(?: version| v)? 1(?: 0)? | epl 1 0
-epl-2 | eclipse | eclipse public licen[sc]e(?: version| v)? 2(?: 0)? | epl 2 0
-eupl-1.2 | european | european union public licen[sc]e(?: version| v)? 1 2 | eupl 1 2
-fdl-1.3 | documentation | (?:gnu )?free documentation licen[sc]e(?: version| v)? 1 3 | gfdl 1 3(?: only| or later)?
-gpl-2 | general | (?:gnu )?general public licen[sc]e(?: version| v)? 2(?: 0)? | gpl 2 0(?: only| or later)?
-gpl-3 | general | (?:gnu )?general public licen[sc]e(?: version| v)? 3(?: 0)? | gpl 3 0(?: only| or later)?
-isc | isc | (?:isc|internet systems consortium) licen[sc]e | isc
-lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[sc]e(?: version| v)? 2 1 | lgpl 2 1(?: only| or later)?
-lgpl-3 | lesser | (?:gnu )?lesser general public licen[sc]e(?: version| v)? 3(?: 0)? | lgpl 3 0(?: only| or later)?
-lppl-1.3 | latex | latex project public licen[sc]e(?: version| v)? 1 3c? | lppl 1 3c?
-mit | mit | (?:mit|expat|mit x11) licen[sc]e | mit
-mit-0 | attribution | mit no attribution licen[sc]e | mit 0
-mpl-1.1 | mozilla | mozilla public licen[sc]e(?: version| v)? 1 1 | mpl 1 1
-mpl-2 | mozilla | mozilla public licen[sc]e(?: version| v)? 2(?: 0)? | mpl 2 0
-ms-pl | microsoft | microsoft public licen[sc]e | ms pl
-ms-rl | microsoft | microsoft reciprocal licen[sc]e | ms rl
+cpal-1 | attribution cpal | common public attribution licen[sc]e(?: version| v)? 1(?: 0)? | cpal 1 0
+cpl-1 | common cpl | common public licen[sc]e(?: version| v)? 1(?: 0)? | cpl 1 0
+ecl-2 | educational ecl | educational community licen[sc]e(?: version| v)? 2(?: 0)? | ecl 2 0
+epl-1 | eclipse epl | eclipse public licen[sc]e(?: version| v)? 1(?: 0)? | epl 1 0
+epl-2 | eclipse epl | eclipse public licen[sc]e(?: version| v)? 2(?: 0)? | epl 2 0
+eupl-1.2 | european eupl | european union public licen[sc]e(?: version| v)? 1 2 | eupl 1 2
+fdl-1.3 | documentation gfdl | (?:gnu )?free documentation licen[sc]e(?: version| v)? 1 3 | gfdl 1 3(?: only| or later)?
+gpl-2 | general gpl | (?:gnu )?general public licen[sc]e(?: version| v)? 2(?: 0)? | gpl 2 0(?: only| or later)?
+gpl-3 | general gpl | (?:gnu )?general public licen[sc]e(?: version| v)? 3(?: 0)? | gpl 3 0(?: only| or later)?
+isc | isc internet | (?:isc|internet systems consortium) licen[sc]e | isc
+lgpl-2.1 | lesser lgpl | (?:gnu )?lesser general public licen[sc]e(?: version| v)? 2 1 | lgpl 2 1(?: only| or later)?
+lgpl-3 | lesser lgpl | (?:gnu )?lesser general public licen[sc]e(?: version| v)? 3(?: 0)? | lgpl 3 0(?: only| or later)?
+lppl-1.3 | latex lppl | latex project public licen[sc]e(?: version| v)? 1 3c? | lppl 1 3c?
+mit | mit expat | (?:mit|expat|mit x11) licen[sc]e | mit
+mit-0 | mit | mit no attribution licen[sc]e | mit 0
+mpl-1.1 | mozilla mpl | mozilla public licen[sc]e(?: version| v)? 1 1 | mpl 1 1
+mpl-2 | mozilla mpl | mozilla public licen[sc]e(?: version| v)? 2(?: 0)? | mpl 2 0
+ms-pl | microsoft ms | microsoft public licen[sc]e | ms pl
+ms-rl | microsoft ms | microsoft reciprocal licen[sc]e | ms rl
 mulan-2 | mulan | mulan permissive software licen[sc]e(?: version| v)? 2 | mulanpsl 2 0
-ncsa | illinois | university of illinois ncsa open source licen[sc]e | ncsa
-odbl-1 | database | open (?:data commons open )?database licen[sc]e(?: version| v)?(?: 1 0)? | odbl 1 0
-odc-by-1 | commons | open data commons attribution licen[sc]e(?: version| v)?(?: 1 0)? | odc by 1 0
-ofl-1.1 | font | (?:sil )?open font licen[sc]e(?: version| v)? 1 1 | ofl 1 1
-osl-3 | open | open software licen[sc]e(?: version| v)? 3(?: 0)? | osl 3 0
+ncsa | ncsa | university of illinois ncsa open source licen[sc]e | ncsa
+odbl-1 | database odbl | open (?:data commons open )?database licen[sc]e(?: version| v)?(?: 1 0)? | odbl 1 0
+odc-by-1 | commons odc | open data commons attribution licen[sc]e(?: version| v)?(?: 1 0)? | odc by 1 0
+ofl-1.1 | font ofl | (?:sil )?open font licen[sc]e(?: version| v)? 1 1 | ofl 1 1
+osl-3 | open osl | open software licen[sc]e(?: version| v)? 3(?: 0)? | osl 3 0
 php-3 | php | php licen[sc]e(?: version| v)? 3(?: 01?)? | php 3 01?
 postgresql | postgresql | postgresql licen[sc]e | postgresql
-python-2 | python | python(?: software foundation)? licen[sc]e(?: version| v)? 2(?: 0)? | (?:psf|python) 2 0
-qpl-1 | public | q public licen[sc]e(?: version| v)? 1(?: 0)? | qpl 1 0
-sspl-1 | server | server side public licen[sc]e(?: version| v)? 1 | sspl 1 0
+python-2 | python psf | python(?: software foundation)? licen[sc]e(?: version| v)? 2(?: 0)? | (?:psf|python) 2 0
+qpl-1 | public qpl | q public licen[sc]e(?: version| v)? 1(?: 0)? | qpl 1 0
+sspl-1 | server sspl | server side public licen[sc]e(?: version| v)? 1 | sspl 1 0
 unicode-3 | unicode | unicode licen[sc]e(?: version| v)? 3 | unicode 3 0
 unlicense | unlicense | unlicense | unlicense
-upl-1 | universal | universal permissive licen[sc]e(?: version| v)? 1(?: 0)? | upl 1 0
+upl-1 | permissive upl | universal permissive licen[sc]e(?: version| v)? 1(?: 0)? | upl 1 0
 vim | vim | vim licen[sc]e | vim
 w3c | w3c | w3c software(?: notice and)? licen[sc]e | w3c
-wtfpl | want | do what the fuck you want to public licen[sc]e | wtfpl
+wtfpl | fuck wtfpl | do what the fuck you want to public licen[sc]e | wtfpl
 x11 | x11 | x11 licen[sc]e | x11
 zlib | zlib | zlib(?: libpng)? licen[sc]e | zlib
-zpl-2.1 | zope | zope public licen[sc]e(?: version| v)? 2 1 | zpl 2 1
+zpl-2.1 | zope zpl | zope public licen[sc]e(?: version| v)? 2 1 | zpl 2 1
 """
 
-#: Ways of citing a licence, the surest first: pattern around the name or identifier, and its score.
+#: Ways of citing a licence, the surest first: start of a word that each holds, pattern around the name or identifier, score.
 CITATIONS = [
-    (r"spdx licen[sc]e identifier {id}", 1.0),
-    (r"licen[sc]ed under (?:the )?(?:terms of (?:the )?)?(?:{name}|{id})", 0.95),
-    (r"(?:released|distributed|available|published|provided|redistribute it) under (?:the )?(?:terms of (?:the )?)?(?:{name}|{id})", 0.9),
-    (r"(?:subject to|governed by|see|according to) (?:the )?(?:terms of (?:the )?)?{name}", 0.8),
-    (r"{name}", 0.7),
+    ("spdx", r"spdx licen[sc]e identifier {id}", 1.0),
+    ("licen", r"licen[sc]ed under (?:the )?(?:terms of (?:the )?)?(?:{name}|{id})", 0.95),
+    ("under", r"(?:released|distributed|available|published|provided|redistribute it) under (?:the )?(?:terms of (?:the )?)?(?:{name}|{id})", 0.9),
+    ("", r"(?:subject to|governed by|see|according to) (?:the )?(?:terms of (?:the )?)?{name}", 0.8),
+    ("", r"{name}", 0.7),
 ]
 
 
 @dataclass(frozen=True)
 class Rule:
     label: str
-    keyword: bytes
+    cited: bytes
+    named: tuple[bytes, ...]
     pattern: re.Pattern[bytes]
     score: float
 
@@ -110,26 +111,29 @@ def rules(catalogue: str = CATALOGUE) -> list[Rule]:
     """All signature rules, the surest citations first."""
     entries = [[part.strip() for part in line.split("|", 2)] for line in catalogue.strip().splitlines()]
     found = []
-    for citation, score in CITATIONS:
-        for label, keyword, rest in entries:
+    for cited, citation, score in CITATIONS:
+        for label, starts, rest in entries:
             name, _, identifier = rest.rpartition(" | ")
-            text = citation.format(name=name, id=f"(?:{identifier})") + "(?= )"
-            hint = keyword if "{id}" not in citation else "licen" if score < 1 else "spdx"
-            found.append(Rule(label, hint.encode(), re.compile(b" " + text.encode()), score))
+            text = citation.format(name=f"(?:{name})", id=f"(?:{identifier})") + "(?= )"
+            named = tuple(f" {start}".encode() for start in starts.split())
+            found.append(Rule(label, f" {cited}".encode(), named, re.compile(b" " + text.encode()), score))
     return found
 
 
+def _possible(line: bytes, ordered: list[Rule]) -> list[Rule]:
+    """The rules whose words occur in ``line``; no other can match."""
+    words = b" " + b" ".join(set(line.split()))
+    present = {start: start in words for start in {start for rule in ordered for start in (rule.cited, *rule.named)}}
+    return [rule for rule in ordered if present[rule.cited] and any(present[start] for start in rule.named)]
+
+
 def _detect(line: bytes, ordered: list[Rule]) -> list[tuple[int, int, str, float]]:
     """``start, end, label, score`` of the detections that no earlier one contains."""
     kept: list[tuple[int, int, str, float]] = []
-    present: dict[bytes, bool] = {}
-    for rule in ordered:
-        if rule.keyword not in present:
-            present[rule.keyword] = rule.keyword in line
-        if present[rule.keyword]:
-            for m in rule.pattern.finditer(line):
-                if not any(a <= m.start() and m.end() <= b and (b - a > m.end() - m.start() or s >= rule.score) for a, b, _, s in kept):
-                    kept.append((m.start(), m.end(), rule.label, rule.score))
+    for rule in _possible(line, ordered):
+        for m in rule.pattern.finditer(line):
+            if not any(a <= m.start() and m.end() <= b and (b - a > m.end() - m.start() or s >= rule.score) for a, b, _, s in kept):
+                kept.append((m.start(), m.end(), rule.label, rule.score))
     return kept
 
 
@@ -167,7 +171,7 @@ def scan_licenses(text: Column, phrases: dict[str, str] | None = None) -> Column
                         at = line.find(phrase, at + 1)
                 detections = [
                     {"word": line.count(b" ", 0, a), "n_words": line.count(b" ", a, b), "label": label, "score": score}
-                    for a, b, label, score in (_detect(line, ordered) if b"licen" in line or b"cc0" in line else [])
+                    for a, b, label, score in _detect(line, ordered)
                 ]
                 out.append({"n_words": len(words), "places": sorted(places, key=lambda p: (p["word"], p["label"])), "detections": detections})
             yield pa.array(out, kind)
