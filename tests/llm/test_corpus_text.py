@@ -193,6 +193,19 @@ def test_licenses_named_without_other_hints(text, label):
     assert labels_of(text) == {label}
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
+        ("GNU Lesser General Public License version 3", "lgpl-3"),
+        ("GNU Affero General Public License, version 3", "agpl-3"),
+    ],
+)
+def test_a_license_name_inside_a_longer_one_does_not_count(text, label):
+    assert labels_of(text) == {label}
+    assert labels_of(f"{text}. Apache License 2.0") == {label, "apache-2"}
+
+
 # Made-up pages: each text that must be left out says so.
 PAGE = """<html><head><title>out</title></head><body><nav><a href=x>out out</a></nav><div class="cookie-notice">out out</div>{open}<h1>A &amp; B</h1>
 <p>One <b>tw</b>o<br>three<div class="ad">out of it</div><p>Four &lt;five<form>out</form><script>out</script></p>{close}<section id="comments"><p>out out out out</p></section>

@@ -1,8 +1,9 @@
 """Find licences named in texts: fixed phrases, and ordered signature rules over the words.
 
 Every licence of the catalogue gives several regular expressions, one for each way of citing it.
-A rule is tried only where the words occur that each of its matches holds.  Detections that overlap are resolved: one that
-lies inside another of the same or a higher priority is dropped.
+A rule is tried only where the words occur that each of its matches holds.  All detections are
+collected, then those that lie inside a longer one, or in the same place as one of a surer rule,
+are dropped.
 """
 
 from __future__ import annotations
@@ -128,12 +129,18 @@ def _possible(line: bytes, ordered: list[Rule]) -> list[Rule]:
 
 
 def _detect(line: bytes, ordered: list[Rule]) -> list[tuple[int, int, str, float]]:
-    """``start, end, label, score`` of the detections that no earlier one contains."""
-    kept: list[tuple[int, int, str, float]] = []
-    for rule in _possible(line, ordered):
-        for m in rule.pattern.finditer(line):
-            if not any(a <= m.start() and m.end() <= b and (b - a > m.end() - m.start() or s >= rule.score) for a, b, _, s in kept):
-                kept.append((m.start(), m.end(), rule.label, rule.score))
+    """``start, end, label, score`` of the detections that lie in no longer one, in order.
+
+    Of those in the same place the one of the first rule stays.
+    """
+    possible = _possible(line, ordered)
+    found = sorted((m.start(), -m.end(), i) for i, rule in enumerate(possible) for m in rule.pattern.finditer(line))
+    kept = []
+    reached = 0
+    for start, end, i in found:
+        if -end > reached:  # else an earlier start reaches as far, or the same place is taken
+            reached = -end
+            kept.append((start, reached, possible[i].label, possible[i].score))
     return kept
 
 
