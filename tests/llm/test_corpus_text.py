@@ -142,7 +142,8 @@ def test_license_phrases_and_rules(spark):
 
 def labels_of(text: str) -> set[str]:
     line = b" " + b" ".join(text.encode().translate(licenses.NORMAL).split()) + b" "
-    return {label for _, _, label, _ in licenses._detect(line, licenses.rules())}
+    ordered = licenses.rules()
+    return {label for _, _, label, _ in licenses._detect(line, ordered, licenses.by_start(ordered))}
 
 
 def match_of(tree, rng: random.Random) -> str:
@@ -162,7 +163,7 @@ def match_of(tree, rng: random.Random) -> str:
             case "SUBPATTERN":
                 out += match_of(value[3], rng)
             case "MAX_REPEAT" | "MIN_REPEAT":
-                out += "".join(match_of(value[2], rng) for _ in range(rng.randint(value[0], value[1])))
+                out += "".join(match_of(value[2], rng) for _ in range(rng.randint(value[0], min(value[1], value[0] + 3))))
             case other:
                 assert other in ("ASSERT", "ASSERT_NOT"), other
     return out
@@ -171,11 +172,12 @@ def match_of(tree, rng: random.Random) -> str:
 def test_no_license_rule_is_ruled_out_where_it_matches():
     rng = random.Random(8)
     ordered = licenses.rules()
+    places = licenses.by_start(ordered)
     for rule in ordered:
         tree = re._parser.parse(rule.pattern.pattern.decode())
         for _ in range(40):
             line = match_of(tree, rng).encode() + b" "
-            assert rule.pattern.search(line) and rule in licenses._possible(line, ordered), line
+            assert rule.pattern.search(line) and rule in licenses._possible(line, ordered, places), line
 
 
 @pytest.mark.parametrize(
@@ -206,6 +208,32 @@ def test_a_license_name_inside_a_longer_one_does_not_count(text, label):
     assert labels_of(f"{text}. Apache License 2.0") == {label, "apache-2"}
 
 
+REDISTRIBUTION = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. "
+)
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", "gpl-3"),
+        ("the GNU General Public License", "gpl"),
+        ("the Apache License", "apache"),
+        ("It is GPLv3.", "gpl-3"),
+        ("Permission is hereby granted, free of charge, to any person", "mit"),
+        ("Redistribution and use in source and binary forms", "bsd"),
+        (REDISTRIBUTION + "THIS SOFTWARE IS PROVIDED BY", "bsd-2"),
+        (REDISTRIBUTION + "3. Neither the name of the copyright holder", "bsd-3"),
+        (REDISTRIBUTION + "3. All advertising materials mentioning features", "bsd-4"),
+    ],
+)
+def test_licenses_by_their_notices_and_texts(text, label):
+    assert labels_of(text) == {label}
+
+
 # Made-up pages: each text that must be left out says so.
 PAGE = """<html><head><title>out</title></head><body><nav><a href=x>out out</a></nav><div class="cookie-notice">out out</div>{open}<h1>A &amp; B</h1>
 <p>One <b>tw</b>o<br>three<div class="ad">out of it</div><p>Four &lt;five<form>out</form><script>out</script></p>{close}<section id="comments"><p>out out out out</p></section>
