@@ -251,6 +251,27 @@ def test_main_text_leaves_out_the_rest(spark, opened, closed):
     assert html_text.learn_weights(pages.limit(0))["word", "menu"] < 0
 
 
+@pytest.mark.parametrize(
+    ("opened", "closed"),
+    [
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<article class="post comments-open">', "</article>"),
+        ('<main class="sidebar"><div id="with-ads">', "</div></main>"),
+        ('<article class="sponsored">', "</article>"),
+    ],
+)
+def test_names_that_only_tell_of_a_part_leave_the_article(opened, closed):
+    weights = {("word", "article"): 3.0, ("word", "body"): 3.0}
+    page = PAGE.format(open=opened, close=closed).replace("<body>", '<body class="modal-open sidebar">')
+    assert html_text.best_region(page, weights) == "A & B One two three Four <five"
+
+
+@pytest.mark.parametrize("name", ["sidebar", "site-footer", "main_nav", "cookie-notice", "post-comments", "ad-300x250", "widget-2", "header__search"])
+def test_compound_names_of_parts_are_left_out(name):
+    page = f'<body><p>One two three</p><div class="box {name}">out out</div></body>'
+    assert html_text.best_region(page, {("word", "body"): 3.0}) == "One two three"
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(6)
     syllables = {"aa": "ka ki ku to ta".split(), "bb": "str elm ong und".split()}

@@ -30,7 +30,9 @@ MARKUP = re.compile(
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
-#: Parts of a page that are not its article: their elements, and words in class, id or role.
+#: Elements that hold the article, whatever their class says.
+WHOLE = ARTICLE | {"html", "body"}
+#: Parts of a page that are not its article: their elements, and names in class, id or role.
 PARTS = {
     "head": ["head", "title"],
     "menu": ["nav", "menu", "navigation", "navbar", "breadcrumb", "breadcrumbs", "pagination", "pager", "toc", "menubar", "toolbar"],
@@ -44,18 +46,40 @@ PARTS = {
     "comments": ["comment", "comments", "commentlist", "disqus", "respond", "reply", "replies"],
 }
 PART_OF = {word: part for part, words in PARTS.items() for word in words}
+#: Words that may stand with those in a compound name such as site-footer.  Others change what it
+#: says: has-sidebar and comments-open tell of a page that has such a part.
+BESIDE = set(
+    "site page main global primary secondary top bottom sub mobile desktop sticky fixed floating blog post posts article articles entry story news author user "
+    "area bar block body box buttons button card cell column container content group holder icons inner item items label link links list message outer overlay "
+    "panel placeholder row section slot text title thread unit wrap wrapper google dfp email bottombar leaderboard skyscraper rectangle".split()
+)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none""", re.I)
-WORD = re.compile(r"[a-z]+")
+
+
+def _named_part(name: str) -> str | None:
+    """The part that a whole name in class, id or role stands for, if any."""
+    if name in PART_OF:
+        return PART_OF[name]
+    words = [word for piece in re.split(r"[-_:]+", name) if (word := piece.rstrip("0123456789")) and not word[0].isdigit()]
+    parts = [PART_OF[word] for word in words if word in PART_OF]
+    return parts[0] if parts and all(word in PART_OF or word in BESIDE for word in words) else None
 
 
 def _part(tag: str, attributes: str, around: str) -> str:
-    """The part of the page that an element opens, or the one around it."""
+    """The part of the page that an element opens, or the one around it.
+
+    No name makes the whole page or its article another part; only an article inside an article can
+    be named as a reader's comment.
+    """
     if attributes:
         for value in ATTRIBUTE.findall(attributes):
-            for word in WORD.findall(value.lower()):
-                if word in PART_OF and not (around == "article" and PART_OF[word] == "header"):
-                    return PART_OF[word]
+            for name in value.lower().strip("\"'").split():
+                part = _named_part(name)
+                if tag in WHOLE and not (tag == "article" and around == "article" and part == "comments"):
+                    continue
+                if part and not (around == "article" and part == "header"):
+                    return part
         if HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", lambda m: m[0] if "display" in m[0] else "", attributes)):
             return "notice"
     if tag in ARTICLE:
