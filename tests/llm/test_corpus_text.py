@@ -272,6 +272,12 @@ def test_compound_names_of_parts_are_left_out(name):
     assert html_text.best_region(page, {("word", "body"): 3.0}) == "One two three"
 
 
+def test_weights_are_learned_from_the_few_marked_pages(spark):
+    plain, article = (PAGE.format(open=f"<{tag}>", close=f"</{tag}>") for tag in ("div", "article"))
+    few = spark.createDataFrame([(i, article if i % 20 == 0 else plain) for i in range(200)], "page_id bigint, html string")
+    assert html_text.learn_weights(few, most_pages=10) == html_text.learn_weights(few.where("page_id % 20 = 0"))
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(6)
     syllables = {"aa": "ka ki ku to ta".split(), "bb": "str elm ong und".split()}

@@ -147,11 +147,11 @@ def count_marked(page: str) -> Counter:
 def learn_weights(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", most_pages: int = 2_000) -> dict[tuple[str, str], float]:
     """Weights of words by part and of tags by name, from pages that mark one article.
 
-    At most ``most_pages`` of them are read, chosen by a hash of their id.  Where they show nothing,
+    At most ``most_pages`` of those are read, chosen by a hash of their id.  Where they show nothing,
     words count for the article outside all named parts, and against it in them.
     """
     marked = F.regexp_count(F.lower(html_col), F.lit("<article[ >]")) == 1
-    chosen = [r[0] for r in pages.where(F.col(id_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(most_pages).collect()]
+    chosen = [r[0] for r in pages.where(F.col(id_col).isNotNull() & marked).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(most_pages).collect()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
