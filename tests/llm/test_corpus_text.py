@@ -79,6 +79,13 @@ def test_near_duplicates_of_odd_texts(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_documents_that_share_an_id_but_no_text_all_stay(spark):
+    a, b, c = (" ".join(words(random.Random(seed), 900)) for seed in (11, 12, 13))
+    rows = [(1, a, None, None), (1, b, None, None), (1, b, None, None), (2, b + " end", None, None), (3, c, None, None), (3, a, None, None)]
+    got = simhash.keep_one_each(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([(1, a), (1, b), (3, c)])
+
+
 def test_budgets_go_to_siblings_before_they_go_up(spark):
     leaves = [("x", "a", 1.0, 1.0, 10.0), ("x", "b", 1.0, 1.0, 100.0), ("y", "c", 1.0, 1.0, 15.0), ("z", "d", 0.0, 1.0, 50.0)]
     frame = spark.createDataFrame(leaves, "top string, leaf string, weight_top double, weight_leaf double, supply double")

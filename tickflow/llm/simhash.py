@@ -206,6 +206,22 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, version, fingerprint, component, component_id`` for every row.
+
+    ``version`` is a hash of the text, which tells rows with the same id apart; ``component`` is a
+    fingerprint that names the group, and ``component_id`` its smallest id.
+    """
+    text = F.col(text_col)
+    prints = written(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("version"), simhash(text, shingle).alias("fingerprint")), "simhash")
+    firsts = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-distinct")
+    groups = components(near_pairs(firsts, distance))
+    named = firsts.join(groups, firsts["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    named = written(named, "simhash-groups")
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    return prints.join(named.select("fingerprint", "component").join(smallest, "component"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row: groups of documents linked by fingerprints.
 
@@ -215,20 +231,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
     texts share fingerprint 0.  A row without an id keeps its component; repeated rows stay.
     An empty table gives an empty result.
     """
-    prints = written(docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col), shingle).alias("fingerprint")), "simhash")
-    firsts = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    a, b = firsts.toDF("a", "first_a"), firsts.toDF("b", "first_b")
-    pairs = near_pairs(firsts, distance).join(a, "a").join(b, "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
-    groups = components(pairs.na.drop())
-    named = firsts.join(groups, firsts["first"] == groups["node"], "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle, distance, id_col, text_col).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that of the smallest id.
 
-    Of rows that repeat an id one stays.  Rows without an id can't be named, so all stay.
+    Rows that share an id but not a group all stay.  Rows without an id can't be named, so all stay.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    groups = _grouped(docs, shingle, distance, "doc_id", "text").where("doc_id = component_id")
+    kept = groups.groupBy("component", "doc_id").agg(F.min("version").alias("_version")).select("doc_id", "_version")
+    named = docs.where("doc_id IS NOT NULL").withColumn("_version", F.xxhash64("text"))
+    one_each = named.join(kept, ["doc_id", "_version"], "left_semi").dropDuplicates(["doc_id", "_version"])
+    return one_each.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
