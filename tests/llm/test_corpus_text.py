@@ -49,6 +49,12 @@ def test_line_dedup_of_repeated_rows_and_no_rows(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_line_dedup_of_a_row_without_an_id(spark):
+    rows = [(None, "one two\nfour\nfour\na b c d e\na b c d e f", None, None), (None, None, None, None), (1, "four\nfive", None, None)]
+    got = {(r.doc_id, r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {(None, "one two\nfour\na b c d e", 2), (None, None, 0), (1, "five", 1)}
+
+
 @pytest.mark.parametrize("parts", [2, 3, 4])
 def test_near_fingerprints_match_comparing_all_pairs(spark, parts):
     rng = random.Random(parts)

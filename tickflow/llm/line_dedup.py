@@ -127,7 +127,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     gone = written(repeated_lines(docs, similarity).groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("_gone")), "repeated-lines")
     touched = F.coalesce(_key_filter(gone, "doc_id"), F.lit(False))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    found = docs.where(touched).withColumn("version", F.xxhash64("text")).join(gone, ["doc_id", "version"], "left")
+    gone = gone.toDF("_id", "_version", "_gone")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))  # rows without an id count too
+    found = docs.where(touched).join(gone, same, "left")
     kept = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     changed = found.select(*(kept.alias(c) if c == "text" else F.col(c) for c in docs.columns), F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
     return docs.where(~touched).withColumn("n_removed", F.lit(0)).unionByName(changed)
