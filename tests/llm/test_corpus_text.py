@@ -55,6 +55,12 @@ def test_line_dedup_of_a_row_without_an_id(spark):
     assert got == {(None, "one two\nfour\na b c d e", 2), (None, None, 0), (1, "five", 1)}
 
 
+@pytest.mark.parametrize(("similarity", "left"), [(0.8, "a b c\na b c d\nx\nx y"), (0.75, "a b c\nx\nx y"), (0.5, "a b c\nx")])
+def test_line_dedup_of_short_lines_at_lower_similarity(spark, similarity, left):
+    docs = spark.createDataFrame([(1, "a b c\na b c d\nx\nx y", None, None)], DOCS)
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs, similarity).collect()] == [left]
+
+
 @pytest.mark.parametrize("parts", [2, 3, 4])
 def test_near_fingerprints_match_comparing_all_pairs(spark, parts):
     rng = random.Random(parts)

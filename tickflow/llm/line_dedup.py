@@ -77,8 +77,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = firsts.select("set", "first")
 
     def words_of(rows: DataFrame) -> DataFrame:
-        """The first words of each set; sets of up to 3 words are alike only when they are equal."""
-        return rows.where(F.col("n") > 3).select("set", "n", "bits", F.col("first.doc_id").alias("doc_id"), F.posexplode("prefix").alias("at", "code"))
+        """The first words of each set that is large enough to be like one with a word more."""
+        return rows.where(F.col("n") >= (F.col("n") + 1) * similarity - 1e-9).select("set", "n", "bits", F.col("first.doc_id").alias("doc_id"), F.posexplode("prefix").alias("at", "code"))
 
     def may_be_alike(a: str, b: str) -> Column:
         n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
