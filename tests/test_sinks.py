@@ -122,7 +122,7 @@ def test_quarantine_splits_messages(spark, scratch_dir):
     messages = spark.read.schema(ENVELOPE).parquet(os.path.join(tables("odd"), "topic_messages.parquet"))
     target = os.path.join(scratch_dir, "quarantine")
     passed = T.quarantine(messages, target)
-    bad = spark.read.parquet(target)
+    bad = T.quarantined(spark, target)
     distinct = messages.dropDuplicates(["topic", "partition", "offset"]).count()
     assert bad.count() == T.malformed_message_quarantine(spark, tables("odd")).count()
     assert passed.dropDuplicates(["topic", "partition", "offset"]).count() + bad.count() == distinct
@@ -164,7 +164,7 @@ def test_configured_stream_entry_point(spark, scratch_dir, monkeypatch):
     start(spark, "speed", config).awaitTermination()
     start(spark, "lake", config).awaitTermination()
     rows = spark.read.parquet(os.path.join(tables("sf0.001"), "topic_messages.parquet")).count()
-    assert spark.read.schema(TYPED_TICK).parquet(os.path.join(scratch_dir, "lake")).count() == rows
+    assert L.read_lake(spark, os.path.join(scratch_dir, "lake")).count() == rows
     metrics = spark.read.parquet(os.path.join(scratch_dir, "metrics")).agg(F.sum("input_rows")).first()[0]
     assert metrics == rows
     with open(os.path.join(scratch_dir, "config.json"), "w") as handle:

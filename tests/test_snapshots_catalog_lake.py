@@ -107,8 +107,8 @@ def test_lake_range_read_prunes_dates(spark, scratch_dir):
     folder = tables("odd")
     start, stop = dt.datetime(2025, 2, 1, 6), dt.datetime(2025, 2, 2, 6)
     got = L.lake_time_range_read(spark, folder, start=start, stop=stop, target=scratch_dir)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "tick_date" in plan
+    # Only the files of the two dates are read.
+    assert {f.split("tick_date=")[1].split("/")[0] for f in got.inputFiles()} == {"2025-02-01", "2025-02-02"}
     want = duck(folder).execute(
         f"""SELECT * FROM (SELECT *, {L.TICK_TIME_SQL.format(x='"timestamp"')} AS tick_time FROM lake_ticks)
             WHERE tick_time >= TIMESTAMP '{start}' AND tick_time < TIMESTAMP '{stop}'"""

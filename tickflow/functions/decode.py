@@ -25,11 +25,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.schema import FIGURES, WIRE_FIELDS, WIRE_TICK
+from tickflow.schema import FIGURES, WIRE_TICK
 
-_PARSE_SCHEMA = T.ArrayType(WIRE_TICK)
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Stands after the message in the parsed array: a message that closes the array early loses it.
+# Marks the element after the text in a parsed array: a text that closes the array early loses it.
 _END = "\x01end"
 
 # Optional spaces, sign, digits with an optional fraction (or a bare fraction).
@@ -53,19 +52,27 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_message(text: Column) -> Column:
-    """Parse message text as the first of two array elements; the second marks the end.
+def one_object(text: Column, schema: T.StructType, end: str) -> Column:
+    """The JSON object that the text holds, as a struct; NULL unless the text is exactly one object.
 
-    Parsed by itself, text is read up to the end of its first value and the rest is ignored.
-    Inside an array anything after that value is an error or one more element.
+    Parsed by itself, text is read up to the end of its first value and the rest is ignored.  Inside an
+    array anything after that value is an error or one more element.  So the text is parsed as the first of
+    two elements, and the second must be ``end``, an object that no text holds.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"symbol":"\\u0001end"}]')), _PARSE_SCHEMA, _JSON_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{end}]")), T.ArrayType(schema), _JSON_OPTIONS)
+    last = F.from_json(F.lit(end), schema)
+
+    def whole(elements: Column) -> Column:
+        only = (F.size(elements) == 2) & F.get(elements, F.lit(1)).eqNullSafe(last) & text.rlike(r"^[ \t\r\n]*\{")
+        return F.when(only, F.get(elements, F.lit(0)))
+
+    # The parsed array is the variable of a lambda: it is worked out once, however often it is looked at.
+    return F.get(F.transform(F.array(parsed), whole), F.lit(0))
 
 
-def is_json_object(parsed: Column, text: Column) -> Column:
-    """True when the text held exactly one JSON object."""
-    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))["symbol"] == _END)
-    return F.coalesce(whole & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+def parse_message(text: Column) -> Column:
+    """The ten wire fields of a message as a struct, NULL unless the message is one object."""
+    return one_object(text, WIRE_TICK, '{"symbol":"\\u0001end"}')
 
 
 def value_kinds(text: Column) -> Column:
@@ -90,12 +97,6 @@ def value_kinds(text: Column) -> Column:
     return F.when(whole, kinds)
 
 
-def wire_fields(parsed: Column, text: Column) -> list[Column]:
-    """The ten wire fields as text, all NULL unless the message is one object."""
-    ok = is_json_object(parsed, text)
-    return [F.when(ok, F.get(parsed, F.lit(0))[name]).alias(name) for name in WIRE_FIELDS]
-
-
 def to_rank(text: Column) -> Column:
     """Read rank text as an int, cutting a fraction toward zero."""
     sign = F.regexp_extract(text, r"^\s*([+-]?)", 1)
@@ -122,6 +123,24 @@ def to_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME_PATTERN), F.trim(text).try_cast("timestamp"))
 
 
+def point_of_line(line: Column) -> Column:
+    """A line-protocol record, as :func:`tickflow.functions.encode.line_protocol` writes it, as a point; missing fields are NULL."""
+    pattern = r"(?s)^((?:\\.|[^,\\])*),symbol=(.*) ([^ ]+) (-?\d+)$"
+
+    def tag(group: int) -> Column:
+        return F.regexp_replace(F.regexp_extract(line, pattern, group), r"\\([, =])", "$1")
+
+    values = F.str_to_map(F.regexp_extract(line, pattern, 3), F.lit(","), F.lit("="))
+    nanos = F.regexp_extract(line, pattern, 4).try_cast("decimal(38,0)")
+    return F.struct(
+        tag(1).alias("_measurement"),
+        tag(2).alias("symbol"),
+        F.timestamp_micros(F.floor(nanos / 1000).cast("long")).alias("_time"),
+        F.rtrim(F.try_element_at(values, F.lit("rank")), F.lit("i")).try_cast("int").alias("rank"),
+        *[F.try_element_at(values, F.lit(name)).try_cast("double").alias(name) for name in FIGURES],
+    )
+
+
 def typed_fields(prefix: str = "") -> list[Column]:
     """Cast the ten wire text columns to the typed tick columns."""
     return [

@@ -9,6 +9,7 @@ combines map-side before its shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +72,8 @@ def point_build(ticks: DataFrame, now: Column, measurement: str = DEFAULT_MEASUR
     )
 
 
-def upsert(points: DataFrame, order: Column | str) -> DataFrame:
-    """One row per point identity: the write greatest in ``order`` wins.
+def upsert(points: DataFrame, order: Column | str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per point identity: the write greatest in ``order`` wins, with the columns ``keep`` of it.
 
     ``order`` must be unique within an identity (a write id).  Each field is
     taken with its own ``max_by`` on that scalar order, so every aggregate
@@ -80,8 +81,28 @@ def upsert(points: DataFrame, order: Column | str) -> DataFrame:
     map-side, instead of sorting the store.
     """
     order_col = F.col(order) if isinstance(order, str) else order
-    latest = points.groupBy(*POINT_KEY).agg(*[F.max_by(F.col(c), order_col).alias(c) for c in POINT_FIELDS])
-    return latest.select(*POINT_KEY, *POINT_FIELDS)
+    latest = points.groupBy(*POINT_KEY).agg(*[F.max_by(F.col(c), order_col).alias(c) for c in (*POINT_FIELDS, *keep)])
+    return latest.select(*POINT_KEY, *POINT_FIELDS, *keep)
+
+
+def latest_writes(stored: DataFrame) -> DataFrame:
+    """The last write of every point, with all columns that the store keeps of it."""
+    order = F.col("write_id")
+    rest = [F.max_by(F.col(c), order).alias(c) for c in ("batch_id", *POINT_FIELDS)]
+    latest = stored.groupBy(*POINT_KEY).agg(F.max(order).alias("write_id"), *rest)
+    return latest.select("write_id", "batch_id", *POINT_COLUMNS)
+
+
+def log_write_id() -> Column:
+    """The write id of a point made from a message: its place in the log, as one number.
+
+    From the left: log time in microseconds, 15 digits for the offset, 5 for the partition, and 2 left
+    free for corrections of that write.  So the last message for a point wins however a stream is cut
+    into batches, and points written without a message (smaller ids) never replace a message's.
+    """
+    micros = F.unix_micros("log_time").cast("decimal(16,0)") * F.lit(Decimal(10**22)).cast("decimal(23,0)")
+    place = F.col("offset").cast("decimal(15,0)") * F.lit(Decimal(10**7)) + F.col("partition").cast("decimal(5,0)") * 100
+    return (micros + place).cast("decimal(38,0)")
 
 
 def resolve_store(stored: DataFrame) -> DataFrame:

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.decode import (
-    is_json_object,
     message_text,
     parse_message,
     to_time,
     typed_fields,
-    wire_fields,
 )
 from tickflow.schema import FIGURES, WIRE_FIELDS
 
@@ -59,7 +57,7 @@ def json_parse(decoded: DataFrame) -> DataFrame:
 
 def struct_flatten(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Lift the ten wire fields beside the kept columns; non-objects give NULLs."""
-    return parsed.select(*keep, *wire_fields(F.col("data"), F.col("value_text")))
+    return parsed.select(*keep, *[F.col(f"data.{name}") for name in WIRE_FIELDS])
 
 
 def tick_cast(wire: DataFrame, keep: list[str]) -> DataFrame:
@@ -88,12 +86,8 @@ def decode_with_validity(messages: DataFrame, keep: list[str]) -> DataFrame:
     """
     envelope_keep = tuple(c for c in ("topic", "partition", "offset") if c in messages.columns)
     parsed = json_parse(envelope_decode(messages, keep=envelope_keep))
-    ok = is_json_object(F.col("data"), F.col("value_text"))
-    wire = parsed.select(
-        *keep,
-        ok.alias("is_object"),
-        *[F.when(ok, F.get("data", F.lit(0))[name]).alias(f"raw_{name}") for name in WIRE_FIELDS],
-    )
+    raw = [F.col(f"data.{name}").alias(f"raw_{name}") for name in WIRE_FIELDS]
+    wire = parsed.select(*keep, F.col("data").isNotNull().alias("is_object"), *raw)
     return wire.select("*", *typed_fields("raw_"))
 
 

@@ -577,7 +577,10 @@ def hourly_returns(t: DataFrame, symbols: list[str]) -> DataFrame:
 
 
 def _wide_returns(t: DataFrame, symbols: list[str]) -> DataFrame:
-    return hourly_returns(t, symbols).groupBy("hour").pivot("symbol", symbols).agg(F.first("r"))
+    """Hourly returns with a column for each symbol, named by its place in ``symbols`` (column names ignore case, symbols don't)."""
+    place = F.array_position(F.array(*[F.lit(s) for s in symbols]), F.col("symbol")) - 1
+    placed = hourly_returns(t, symbols).withColumn("place", place)
+    return placed.groupBy("hour").pivot("place", list(range(len(symbols)))).agg(F.first("r"))
 
 
 def return_correlation_matrix(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
@@ -595,9 +598,9 @@ def return_correlation_matrix(spark: SparkSession, tables: str, k: int = 10) ->
     wide = _wide_returns(t, names)
     stats = []
     for i, a in enumerate(names):
-        for b in names[i + 1:]:
-            both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-            xa, xb = F.when(both, F.col(f"`{a}`")), F.when(both, F.col(f"`{b}`"))
+        for j, b in enumerate(names[i + 1 :], i + 1):
+            both = F.col(str(i)).isNotNull() & F.col(str(j)).isNotNull()
+            xa, xb = F.when(both, F.col(str(i))), F.when(both, F.col(str(j)))
             stats.append(
                 F.struct(
                     F.lit(a).alias("sym_a"),
@@ -629,7 +632,7 @@ def return_principal_components(spark: SparkSession, tables: str, k: int = 10, c
     if not names:
         return spark.createDataFrame([], schema)
     wide = _wide_returns(t, names)
-    cols = [F.col(f"`{s}`") for s in names]
+    cols = [F.col(str(i)) for i in range(len(names))]
     complete = wide.where(F.greatest(*[c.isNull().cast("int") for c in cols]) == 0) if len(cols) > 1 else wide.where(cols[0].isNotNull())
     covs = [F.covar_samp(cols[i], cols[j]).alias(f"c{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
     row = complete.agg(F.count(F.lit(1)).alias("hours"), *covs).first()

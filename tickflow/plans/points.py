@@ -22,6 +22,7 @@ from tickflow.operators.points import (
     as_interval,
     as_time,
     default_now,
+    latest_writes,
     long_form,
     resolve_store,
     retention_filter,
@@ -32,6 +33,7 @@ from tickflow.plans.base import load
 from tickflow.schema import DEFAULT_MEASUREMENT, STORED_POINT
 from tickflow.session import fresh_dir
 from tickflow.sinks import versioned
+from tickflow.sinks.points import add_points, compact_date, read_store
 
 TimeArg = dt.datetime | str | Column | None
 
@@ -84,7 +86,7 @@ def point_retention_compaction(
 def line_protocol_export(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Write current points as line-protocol text files, one line per point; return each point's line.
 
-    The files go to a folder ``lines`` in ``target``, by default a new folder.
+    The files replace those of the last run to ``target``, by default a new folder.
     """
     points = resolve_store(load(spark, tables, "stored_points"))
     line = line_protocol(
@@ -94,7 +96,7 @@ def line_protocol_export(spark: SparkSession, tables: str, target: str | None =
         {name: F.col(name) for name in POINT_FIELDS},
     )
     lines = points.select(*POINT_KEY, line.alias("line"))
-    lines.select("line").write.text(f"{target or fresh_dir(spark, 'line-protocol')}/lines")
+    versioned.publish(lines.select("line"), target or fresh_dir(spark, "line-protocol"), fmt="text")
     return lines
 
 
@@ -118,9 +120,20 @@ def series_window_query(
     Defaults: field ``priceUsd``, symbol ``bitcoin``, ``stop`` the latest stored
     time plus one microsecond and ``start`` 24 hours before ``stop``.
     """
+    return series_window(load(spark, tables, "stored_points"), measurement, fields, symbols, start, stop)
+
+
+def series_window(
+    stored: DataFrame,
+    measurement: str = DEFAULT_MEASUREMENT,
+    fields: list[str] | None = None,
+    symbols: list[str] | None = None,
+    start: TimeArg = None,
+    stop: TimeArg = None,
+) -> DataFrame:
+    """:func:`series_window_query` over the writes of any point store."""
     fields = list(fields or ["priceUsd"])
     symbols = list(symbols or ["bitcoin"])
-    stored = load(spark, tables, "stored_points")
     stop_c = _now(stored, stop)
     start_c = stop_c - F.expr("INTERVAL 24 HOURS") if start is None else as_time(start)
     chosen = series_range(series_filter(stored, measurement, symbols), start_c, stop_c)
@@ -266,8 +279,30 @@ def compact_store(
     columns, partitioned by date.
     """
     kept = retention_filter(stored, _now(stored, now), retention)
-    latest = kept.groupBy(*POINT_KEY).agg(F.max_by(F.struct("write_id", "batch_id"), "write_id").alias("w"))
-    current = resolve_store(kept).join(latest, POINT_KEY).select(
-        F.col("w.write_id").alias("write_id"), F.col("w.batch_id").alias("batch_id"), *POINT_COLUMNS
-    )
-    return versioned.publish(current.withColumn("date", F.to_date("_time")), target, partition_by=["date"])
+    current = latest_writes(kept).withColumn("date", F.to_date("_time"))
+    return versioned.publish(current.hint("rebalance", F.col("date")), target, by="date")
+
+
+def point_store_date_compaction(spark: SparkSession, tables: str, date: str | None = None, store: str | None = None) -> DataFrame:
+    """Rewrite one UTC date of the point store to the last write of each point; return the whole store.
+
+    ``date`` defaults to the day before the latest point's.  ``store`` is by default a new store; a new
+    store starts with the writes of ``stored_points``.
+    """
+    stored = load(spark, tables, "stored_points")
+    store = store or fresh_dir(spark, "points")
+    if versioned.latest(spark, store) is None:
+        add_points(stored, store, tag="history")
+    if date is None:
+        newest = read_store(spark, store).agg((F.to_date(F.max("_time")) - F.expr("INTERVAL 1 DAY")).cast("date").cast("string"))
+        date = newest.first()[0]
+    if date is not None:
+        compact_date(spark, store, date)
+    return read_store(spark, store).withColumn("write_id", F.col("write_id").cast("long"))
+
+
+POINT_STORE_DATE_COMPACTION_SQL = f"""
+SELECT * FROM ({POINTS_UTC_SQL})
+QUALIFY CAST(_time AS DATE) <> (SELECT CAST(max(timezone('UTC', _time)) AS DATE) - 1 FROM stored_points)
+     OR row_number() OVER (PARTITION BY _measurement, symbol, _time ORDER BY write_id DESC) = 1
+"""

@@ -76,6 +76,10 @@ STORED_POINT = T.StructType(
     ]
 )
 
+# A point as the live store keeps it.  Streams and batch jobs share one order of writes, see
+# `tickflow.operators.points.log_write_id`; it needs more digits than a long has.
+LIVE_POINT = T.StructType([T.StructField("write_id", T.DecimalType(38, 0)), *STORED_POINT.fields[1:]])
+
 SNAPSHOT = T.StructType(
     [
         T.StructField("poll_id", T.LongType()),

@@ -8,6 +8,9 @@ Example configuration (JSON or a Python dict)::
                  "options_from_env": {"kafka.sasl.jaas.config": "KAFKA_JAAS"}},
       "speed": {"store": "s3a://ticks/points", "metrics": "s3a://ticks/metrics",
                 "checkpoint": "s3a://ticks/checkpoints/speed", "on_error": "fail"},
+      "deliver": {"url": "https://series.example:8086", "organisation": "ticks", "bucket": "prices",
+                  "token_from_env": "SERIES_TOKEN", "ledger": "s3a://ticks/ledger",
+                  "checkpoint": "s3a://ticks/checkpoints/deliver", "points_per_request": 20, "retention": "7 days"},
       "lake": {"path": "s3a://ticks/lake", "checkpoint": "s3a://ticks/checkpoints/lake"},
       "trigger": {"processing_time": "60 seconds"}
     }
@@ -26,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.schema import DEFAULT_MEASUREMENT, DEFAULT_TOPIC
 from tickflow.session import ensure_utc
-from tickflow.streaming.lake import check_lake_and_checkpoint, lake_ticks_of
+from tickflow.streaming.lake import check_lake_and_checkpoint, lake_ticks_of, lake_writer
 from tickflow.streaming.source import read_topic_stream
-from tickflow.streaming.speed import speed_writer
+from tickflow.sinks.delivery import http_server
+from tickflow.streaming.speed import current_points, delivery_writer, speed_writer
 
 
 def source_stream(spark: SparkSession, source: dict) -> DataFrame:
@@ -56,8 +60,13 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(processingTime=trigger["processing_time"])
 
 
+def _now(section: dict) -> dt.datetime:
+    """The time that stands in for missing tick times."""
+    return dt.datetime.fromisoformat(section["now"]) if "now" in section else dt.datetime.now(dt.timezone.utc)
+
+
 def start(spark: SparkSession, job: str, config: dict):
-    """Start the ``speed`` or ``lake`` stream from ``config``; returns the running query.
+    """Start the ``speed``, ``deliver`` or ``lake`` stream from ``config``; returns the running query.
 
     Failures surface through the query (``awaitTermination`` raises).
     """
@@ -65,13 +74,12 @@ def start(spark: SparkSession, job: str, config: dict):
     stream = source_stream(spark, config["source"])
     if job == "speed":
         section = config["speed"]
-        now = section.get("now")
         writer = stream.writeStream.foreachBatch(
             speed_writer(
                 section["store"],
                 section["metrics"],
                 section.get("errors", section["metrics"].rstrip("/") + "_errors"),
-                dt.datetime.fromisoformat(now) if now else dt.datetime.now(dt.timezone.utc),
+                _now(section),
                 section.get("measurement", DEFAULT_MEASUREMENT),
                 section.get("on_error", "fail"),
             )
@@ -80,11 +88,19 @@ def start(spark: SparkSession, job: str, config: dict):
     if job == "lake":
         section = config["lake"]
         check_lake_and_checkpoint(spark, section["path"], section["checkpoint"])
-        writer = (
-            lake_ticks_of(stream)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", section["checkpoint"])
+        writer = lake_ticks_of(stream).writeStream.foreachBatch(lake_writer(section["path"], section.get("compact_every")))
+        return _trigger(writer.option("checkpointLocation", section["checkpoint"]), config.get("trigger")).start()
+    if job == "deliver":
+        section = config["deliver"]
+        send = http_server(section["url"], section["organisation"], section["bucket"], os.environ[section["token_from_env"]])
+        write = delivery_writer(
+            send,
+            section["ledger"],
+            section.get("errors", section["ledger"].rstrip("/") + "_errors"),
+            section.get("on_error", "fail"),
+            section.get("points_per_request", 20),
         )
-        return _trigger(writer, config.get("trigger")).start(section["path"])
-    raise ValueError(f"unknown stream {job!r}; use 'speed' or 'lake'")
+        points = current_points(stream, _now(section), section.get("measurement", DEFAULT_MEASUREMENT), section.get("retention"))
+        writer = points.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", section["checkpoint"])
+        return _trigger(writer, config.get("trigger")).start()
+    raise ValueError(f"unknown stream {job!r}; use 'speed', 'deliver' or 'lake'")
