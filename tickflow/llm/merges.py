@@ -47,16 +47,21 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
-def read_merges(text: str) -> tuple[dict[tuple[bytes, bytes], int], list[str]]:
-    """Pairs to merge with their ranks, and the special strings, from a byte-level BPE ``.json`` file.
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level BPE ``.json`` file stands for.
 
     Such files write each byte as one printable character: itself where it is printable, else
     the next free one from 256 on.
     """
-    tokenizer = json.loads(text)
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def read_merges(text: str) -> tuple[dict[tuple[bytes, bytes], int], list[str]]:
+    """Pairs to merge with their ranks, and the special strings, from a byte-level BPE ``.json`` file."""
+    tokenizer = json.loads(text)
+    byte_of = byte_characters()
 
     def token(s: str) -> bytes:
         return bytes(map(byte_of.__getitem__, s))

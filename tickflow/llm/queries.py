@@ -12,11 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import bpe, html_text, language, licenses, line_dedup, mixing, simhash, sketches, token_counts, top_k
+from tickflow.llm import alignment, bpe, hard_negatives, html_text, language, licenses, line_dedup, mixing, quality, simhash, sketches, token_counts, top_k
 from tickflow.llm.tables import table
 
-MULTI_RANKS, ENGLISH_TOKENIZER = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
+MULTI_RANKS, ENGLISH_TOKENIZER, PIECES = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1_024
+GOOD_QUALITY = 0.7
 #: The training mixture: two parts curated sources to one part crawl, and more of the smaller languages than they have.
 MIXTURE = {"domain": {"crawl": 1.0, "curated": 2.0}, "lang": {"en": 3.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
 
@@ -124,3 +125,27 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = table(spark, tables, "documents")
     found = docs.select("doc_id", _held_out().alias("held_out"), language.predict(F.col("text"), language_model(docs)).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of every document, by a model learned from three quarters of the labelled ones."""
+    docs, labels = table(spark, tables, "documents"), table(spark, tables, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+    model = quality.fit(*quality.sample(docs, labels.where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how well that fits the whole corpus."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    aligned = alignment.align(docs, tokenizer_file(ENGLISH_TOKENIZER, tokenizers).decode(), tokenizer_file(PIECES, tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def mined_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh row counts as labelled wrong, by the next label of ten."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.labelled_vectors(table(spark, tables, "embeddings"), label)
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
