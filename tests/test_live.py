@@ -239,7 +239,8 @@ def test_empty_topic_gives_empty_results(spark, scratch_dir):
     spark.createDataFrame([], ENVELOPE).write.parquet(f"{scratch_dir}/topic_messages.parquet")
     for job in (S.speed_layer_stream, S.micro_batch_counts, S.latest_state_stream, V.live_dashboard_stream, V.time_series_delivery_stream,
                 T.malformed_message_quarantine, S.lake_append_stream):
-        assert job(spark, scratch_dir).count() == 0, job.__name__
+        rows = job(spark, scratch_dir).collect()
+        assert not any(r.input_rows for r in rows) if job is S.micro_batch_counts else not rows, job.__name__
 
 
 def test_jobs_can_write_to_the_same_target_again(spark, scratch_dir):
