@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from pyspark.sql import types as T
 from tickflow.llm.merges import byte_characters
 from tickflow.llm.tables import written
 
-#: Characters of text in a block, and words whose alignment a task remembers.
-BLOCK_CHARS, REMEMBERED_WORDS = 4_000_000, 300_000
+#: Characters of text in a block, characters whose words are looked up at a time, and words whose alignment a task remembers.
+BLOCK_CHARS, PIECE_CHARS, REMEMBERED_WORDS = 4_000_000, 400_000, 200_000
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 _WORD_EDGE = re.compile(r"(?<=\S) (?= *[^ ])")
@@ -43,6 +44,18 @@ def words_of(text: str) -> list[str]:
     return _WORD_EDGE.split(text) if _ODD_SPACE.search(text) else text.split(" ")
 
 
+def pieces(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about ``PIECE_CHARS`` characters; a longer text is a piece of its own."""
+    start = size = 0
+    for i, length in enumerate(lengths.tolist()):
+        if i > start and size + length > PIECE_CHARS:
+            yield start, i
+            start, size = i, 0
+        size += length
+    if start < len(lengths):
+        yield start, len(lengths)
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of every range ``starts[i] .. starts[i] + sizes[i]``, one range after the other."""
     total = np.cumsum(sizes)
@@ -204,21 +217,17 @@ def align(docs: DataFrame, a_json: str, b_model: bytes, text_col: str = "text")
             )
 
         for batch in batches:
-            values = batch.column("_text").to_pylist()
-            start = looked_up = 0
-            for i, text in enumerate(values, 1):
-                size += len(text or "")
-                if size >= BLOCK_CHARS or i == len(values):
-                    texts += known.places([words_of(t) if t else [] for t in values[looked_up:i]])
-                    looked_up = i
+            lengths = pc.fill_null(pc.utf8_length(batch.column("_text")), 0).to_numpy()
+            for start, end in pieces(lengths):
+                piece = batch.slice(start, end - start)
+                texts += known.places([words_of(text) if text else [] for text in piece.column("_text").to_pylist()])
+                rows.append(piece.select(["_row"]))
+                size += int(lengths[start:end].sum())
                 if size >= BLOCK_CHARS:
-                    rows.append(batch.slice(start, i - start).select(["_row"]))
                     yield result()
-                    block, start, size, rows, texts = block + 1, i, 0, [], []
+                    block, size, rows, texts = block + 1, 0, [], []
                     if len(known.groups) > REMEMBERED_WORDS:
                         known = AlignedWords(known.tokenizers)
-            if start < batch.num_rows:
-                rows.append(batch.slice(start).select(["_row"]))
         if rows:
             if not known.numbers:
                 known.add(["a"])

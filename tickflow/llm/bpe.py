@@ -1,10 +1,10 @@
 """Byte-level BPE over a whole corpus: every distinct word is encoded once, wherever it occurs.
 
-Texts are split into words in blocks.  Each block sends its distinct words, with the positions
-at which they stand, to the task that looks after those words; that task encodes a word once for
-all blocks, and the ids go back to the block, which puts them in order.  A word of any frequency
-is one entry for each block, so frequent words make no hot task, and what moves is packed and
-compressed: no text travels.
+Texts are split into words in blocks.  Each block sends its distinct words to the tasks that look
+after those words; such a task encodes a word once for all blocks, and the ids go back to the
+block, which puts them in order by the positions at which the words stand.  A word of any
+frequency is one entry for each block, so frequent words make no hot task, and what moves is
+packed and compressed: no text travels.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from __future__ import annotations
 import io
 import pickle
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tickflow.llm.merges import merge_pairs, read_ranks, single_bytes
 from tickflow.llm.pretokens import blocks, split
 
-PARCEL = "block bigint, bucket int, data binary"
-
+PARCEL = "key bigint, block bigint, data binary"
 
 def _pack(*parts: np.ndarray | bytes) -> bytes:
     """Arrays of integers by their byte planes, which compress well, and bytes as they are."""
@@ -66,40 +67,37 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", buckets: int |
             for start, end in blocks(texts):
                 pieces = split(texts[start:end])
                 hashes, index, place = pieces.distinct()
-                counts = np.bincount(place, minlength=len(hashes))
-                positions = np.argsort(place, kind="stable")  # word by word
-                bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)  # rises with the hash
+                # Hashes have 62 bits; the bucket rises with the hash.
+                bucket = ((hashes >> np.uint64(30)) * np.uint64(buckets)) >> np.uint64(32)
                 edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-                ends = np.r_[0, np.cumsum(counts)]
-                words = pieces.words(index)
+                words, sizes = pieces.words(index), pieces.ends[index] - pieces.starts[index]
                 sink = io.BytesIO()
                 row = batch.slice(start, end - start).select(["_row"])
                 with pa.ipc.new_stream(sink, row.schema) as writer:
                     writer.write_batch(row)
-                parcels = [(block % buckets, _pack(sink.getvalue(), np.bincount(pieces.owner, minlength=end - start)))]
+                # Frequent words get small numbers, which compress well.
+                order = np.argsort(-np.bincount(place, minlength=len(hashes)), kind="stable")
+                number = np.empty(len(hashes), np.int64)
+                number[order] = np.arange(len(hashes))
+                keys, parcels = [block], [_pack(sink.getvalue(), np.bincount(pieces.owner, minlength=end - start), number[place], number)]
                 for b in np.flatnonzero(np.diff(edges)).tolist():
                     i, j = edges[b], edges[b + 1]
-                    steps = np.diff(positions[ends[i] : ends[j]], prepend=0)
-                    parcels.append((b, _pack(b"".join(words[i:j]), np.fromiter(map(len, words[i:j]), np.int64, j - i), counts[i:j], steps)))
-                head = np.r_[-1, np.zeros(len(parcels) - 1, np.int64)]
+                    keys.append(-1 - b)
+                    parcels.append(_pack(b"".join(words[i:j]), sizes[i:j]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(parcels), block)), pa.array([b for b, _ in parcels], pa.int32()), pa.array([d for _, d in parcels], pa.binary()), pa.array(head, pa.int32())],
-                    ["block", "bucket", "data", "head"],
+                    [pa.array(keys, pa.int64()), pa.array(np.full(len(keys), block)), pa.array(parcels, pa.binary())], ["key", "block", "data"]
                 )
                 block += 1
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = read_ranks(ranks)
-        now, known = -1, {}
+        now, known = 0, {}
         for batch in batches:
             out = []
-            for bucket, data, head in zip(*(batch.column(c).to_pylist() for c in ("bucket", "data", "head")), strict=True):
-                if bucket != now:
-                    now, known = bucket, {}
-                if head == -1:
-                    out.append(data)
-                    continue
-                joined, sizes, counts, steps = _unpack(data)
+            for key, data in zip(batch.column("key").to_pylist(), batch.column("data").to_pylist(), strict=True):
+                if key != now:
+                    now, known = key, {}
+                joined, sizes = _unpack(data)
                 ends = np.cumsum(sizes).tolist()
                 ids = []
                 for a, b in zip([0, *ends[:-1]], ends, strict=True):
@@ -108,48 +106,36 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", buckets: int |
                         whole = rank.get(word)
                         own = known[word] = [whole] if whole is not None else [rank[p] for p in merge_pairs(single_bytes(word), lambda x, y: rank.get(x + y))]
                     ids.append(own)
-                out.append(_pack(np.array([i for own in ids for i in own], np.int64), np.fromiter(map(len, ids), np.int64, len(ids)), counts, steps))
-            yield batch.set_column(2, "data", pa.array(out, pa.binary()))
-
-    def put_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, rows, parts = None, None, []
-
-        def result() -> Iterator[pa.RecordBatch]:
-            per_row = rows[1]
-            sizes = np.zeros(int(per_row.sum()), np.int64)  # ids of each word, by position
-            places = []
-            for ids, lengths, counts, steps in parts:
-                word = np.repeat(np.arange(len(counts)), counts)
-                at = np.cumsum(steps)
-                sizes[at] = lengths[word]
-                places.append((ids, (np.cumsum(lengths) - lengths)[word], lengths[word].astype(np.int64), at))
-            starts = np.cumsum(sizes) - sizes
-            out = np.empty(int(sizes.sum()), np.int32)
-            for ids, first, size, at in places:
-                out[_ranges(starts[at], size)] = ids[_ranges(first, size)]
-            edges = np.r_[starts, len(out)][np.r_[0, np.cumsum(per_row)]]
-            own = pa.ipc.open_stream(rows[0]).read_all().combine_chunks().to_batches()[0].column(0)
-            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(out))
-            yield pa.RecordBatch.from_arrays([own.field(i + 1) for i in range(len(kept))] + [lists], [*kept, "ids"])
-
-        for batch in batches:
-            for block, data, head in zip(*(batch.column(c).to_pylist() for c in ("block", "data", "head")), strict=True):
-                if block != now:
-                    if now is not None:
-                        yield from result()
-                    now, parts = block, []
-                if head == -1:
-                    rows = _unpack(data)
-                else:
-                    parts.append(_unpack(data))
-        if now is not None:
-            yield from result()
+                out.append(_pack(np.array([i for own in ids for i in own], np.int64), np.fromiter(map(len, ids), np.int64, len(ids))))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("key"), pa.array(out, pa.binary())], ["of", "bucket", "ids"])
+
+    def put_in_order(block: pa.Table, words: pa.Table) -> pa.Table:
+        inside, per_row, place, number = _unpack(block["data"][0].as_py())
+        parts = [_unpack(data) for data in words.sort_by([("bucket", "descending")])["ids"].to_pylist()]  # as their hashes rise
+        ids, lengths = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in (0, 1))
+        first = np.cumsum(lengths) - lengths
+        by_number = np.argsort(number)
+        sizes = lengths[by_number][place].astype(np.int64)
+        out = ids[_ranges(first[by_number][place], sizes)]
+        edges = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(per_row)]]
+        own = pa.ipc.open_stream(inside).read_all().combine_chunks().to_batches()[0].column(0)
+        lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(out, pa.int32()))
+        return pa.Table.from_arrays([own.field(i + 1) for i in range(len(kept))] + [lists], [*kept, "ids"])
 
     schema = StructType([docs.schema[c] for c in kept]).add("ids", ArrayType(IntegerType()))
-    parcel = PARCEL + ", head int"
-    words = source.mapInArrow(explode_words, parcel).repartition("bucket").sortWithinPartitions("bucket")
-    encoded = words.mapInArrow(encode_words, parcel).repartition("block").sortWithinPartitions("block", "head")
-    return encoded.mapInArrow(put_in_order, schema)
+    dealt = source.mapInArrow(explode_words, PARCEL).repartition(buckets, "key")
+    # Both kinds of parcels come out of one shuffle: a filter that looks at a row's number stays above it,
+    # so Spark sees the same shuffle twice and runs it once.
+    numbered, is_words = F.monotonically_increasing_id() >= 0, F.col("key") < 0
+    words = dealt.where(F.when(numbered, is_words)).sortWithinPartitions("key")
+    encoded = words.mapInArrow(encode_words, "of bigint, bucket bigint, ids binary")
+    return dealt.where(F.when(numbered, ~is_words)).groupBy("key").cogroup(encoded.groupBy("of")).applyInArrow(put_in_order, schema)
+
+
+def _rows_of(lists: pa.Array) -> tuple[np.ndarray, list[int]]:
+    """The ids of all rows in one array, and where each row's end in it; null rows have none."""
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return lists.flatten().to_numpy(zero_copy_only=False), np.r_[0, np.cumsum(lengths)].tolist()
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
@@ -163,7 +149,9 @@ def decode(ids: Column, ranks: bytes) -> Column:
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = {i: token for token, i in read_ranks(ranks).items()}
         for batch in batches:
-            yield pa.array([b"".join(map(table.__getitem__, own or ())) for own in batch.to_pylist()], pa.binary())
+            values, ends = _rows_of(batch)
+            rows = (b"".join(map(table.__getitem__, values[a:b].tolist())) for a, b in pairwise(ends))
+            yield pa.array(rows, pa.binary())
 
     return joined(ids)
 
@@ -173,8 +161,8 @@ def little_endian(ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def packed(batch: pa.Array) -> pa.Array:
-        values = batch.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-        ends = np.cumsum(np.fromiter((len(x) if x is not None else 0 for x in batch), np.int64, len(batch))) * 4
-        return pa.array([values[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)], pa.binary())
+        values, ends = _rows_of(batch)
+        data = values.astype("<u4").tobytes()
+        return pa.array([data[4 * a : 4 * b] for a, b in pairwise(ends)], pa.binary())
 
     return packed(ids)

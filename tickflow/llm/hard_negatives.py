@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,8 +162,8 @@ def hard_negatives(
     def best_of_label(block: pa.Table, ask: pa.Table) -> pa.Table:
         found = []
         for label in set(ask["label"].to_pylist()) if block.num_rows else ():
-            own = _Rows(block.filter(pa.compute.equal(block["label"], label)), width, len(to))
-            mine = ask.filter(pa.compute.equal(ask["label"], label))
+            own = _Rows(block.filter(pc.equal(block["label"], label)), width, len(to))
+            mine = ask.filter(pc.equal(ask["label"], label))
             ids, q, norms, angles = mine["vec_id"].to_numpy(), _matrix(mine["v"], width), mine["norm"].to_numpy(), _matrix(mine["angles"], len(to))
             for i in range(len(ids) if len(own.ids) else 0):
                 near = np.argpartition(np.abs(own.angles - angles[i]).max(axis=1, initial=0), min(64, len(own.ids) - 1))[:64]

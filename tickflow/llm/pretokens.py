@@ -23,7 +23,9 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Code points of Unicode's White_Space property.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Characters split at a time; a longer text is split alone and whole.
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_000_000
+#: Primes just below 2^31, and a base for the powers of each.
+MODULI = ((2_147_483_647, 1_000_003), (2_147_483_629, 998_244_353))
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -58,6 +60,32 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return h ^ (h >> np.uint64(31))
 
 
+@lru_cache(maxsize=8)
+def _prime_powers(base: int, prime: int, size: int) -> np.ndarray:
+    found, step = np.ones(1, np.uint64), base
+    while len(found) < size:
+        found = np.concatenate([found, found * np.uint64(step) % np.uint64(prime)])
+        step = step * step % prime
+    return found[:size]
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span that tells words apart: two remainders by primes, 62 bits in all.
+
+    Arithmetic modulo a power of two, as in :func:`span_hashes`, is faster, but there are long words with
+    few letters that it always confuses.
+    """
+    size = 1 << max(16, int(len(data)).bit_length())
+    found = np.zeros(len(starts), np.uint64)
+    for prime, base in MODULI:
+        p = np.uint64(prime)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _prime_powers(base, prime, size)[: len(data)] % p, out=sums[1:])
+        back = _prime_powers(pow(base, -1, prime), prime, size)[starts]
+        found = (found << np.uint64(31)) | ((sums[ends] - sums[starts]) % p * back % p)
+    return found
+
+
 @dataclass
 class Block:
     """The pre-tokens of some texts: ``data[starts[i]:ends[i]]`` is the i-th, of text ``owner[i]``."""
@@ -69,7 +97,7 @@ class Block:
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted distinct hashes, the index of one pre-token for each, and each pre-token's place among them."""
-        hashes = span_hashes(np.frombuffer(self.data, np.uint8), self.starts, self.ends)
+        hashes = word_hashes(np.frombuffer(self.data, np.uint8), self.starts, self.ends)
         return np.unique(hashes, return_index=True, return_inverse=True)
 
     def words(self, index: np.ndarray) -> list[bytes]:
