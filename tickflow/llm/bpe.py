@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import pickle
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -63,23 +64,27 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", buckets: int |
 
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = [t or "" for t in batch.column("_text").to_pylist()]
-            for start, end in blocks(texts):
-                pieces = split(texts[start:end])
+            lengths = pc.fill_null(pc.utf8_length(batch.column("_text")), 0).to_pylist()
+            for start, end in blocks(lengths):
+                rows = batch.slice(start, end - start)
+                pieces = split([t or "" for t in rows.column("_text").to_pylist()])
                 hashes, index, place = pieces.distinct()
-                # Hashes have 62 bits; the bucket rises with the hash.
-                bucket = ((hashes >> np.uint64(30)) * np.uint64(buckets)) >> np.uint64(32)
-                edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+                # Words are numbered by frequency, because small numbers compress well, and lie in that order in
+                # their buckets; so the buckets of all numbers say where each word is.
+                by_count = np.argsort(-np.bincount(place, minlength=len(hashes)), kind="stable")
+                number = np.empty(len(hashes), np.int64)
+                number[by_count] = np.arange(len(hashes))
+                bucket = (((hashes >> np.uint64(30)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)[by_count]
+                dealt_out = np.argsort(bucket, kind="stable")
+                edges = np.searchsorted(bucket[dealt_out], np.arange(buckets + 1))
+                index = index[by_count][dealt_out]
                 words, sizes = pieces.words(index), pieces.ends[index] - pieces.starts[index]
                 sink = io.BytesIO()
-                row = batch.slice(start, end - start).select(["_row"])
+                row = rows.select(["_row"])
                 with pa.ipc.new_stream(sink, row.schema) as writer:
                     writer.write_batch(row)
-                # Frequent words get small numbers, which compress well.
-                order = np.argsort(-np.bincount(place, minlength=len(hashes)), kind="stable")
-                number = np.empty(len(hashes), np.int64)
-                number[order] = np.arange(len(hashes))
-                keys, parcels = [block], [_pack(sink.getvalue(), np.bincount(pieces.owner, minlength=end - start), number[place], number)]
+                keys = [block]
+                parcels = [_pack(sink.getvalue(), np.bincount(pieces.owner, minlength=end - start), number[place], bucket)]
                 for b in np.flatnonzero(np.diff(edges)).tolist():
                     i, j = edges[b], edges[b + 1]
                     keys.append(-1 - b)
@@ -110,11 +115,11 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", buckets: int |
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("key"), pa.array(out, pa.binary())], ["of", "bucket", "ids"])
 
     def put_in_order(block: pa.Table, words: pa.Table) -> pa.Table:
-        inside, per_row, place, number = _unpack(block["data"][0].as_py())
-        parts = [_unpack(data) for data in words.sort_by([("bucket", "descending")])["ids"].to_pylist()]  # as their hashes rise
+        inside, per_row, place, bucket = _unpack(block["data"][0].as_py())
+        parts = [_unpack(data) for data in words.sort_by([("bucket", "descending")])["ids"].to_pylist()]
         ids, lengths = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in (0, 1))
         first = np.cumsum(lengths) - lengths
-        by_number = np.argsort(number)
+        by_number = np.argsort(np.argsort(bucket, kind="stable"))
         sizes = lengths[by_number][place].astype(np.int64)
         out = ids[_ranges(first[by_number][place], sizes)]
         edges = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(per_row)]]
@@ -138,6 +143,11 @@ def _rows_of(lists: pa.Array) -> tuple[np.ndarray, list[int]]:
     return lists.flatten().to_numpy(zero_copy_only=False), np.r_[0, np.cumsum(lengths)].tolist()
 
 
+@lru_cache(maxsize=2)
+def _token_table(ranks: bytes) -> dict[int, bytes]:
+    return {i: token for token, i in read_ranks(ranks).items()}
+
+
 def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that ``ids`` stand for: each id's entry in the token table, joined in order.
 
@@ -146,12 +156,10 @@ def decode(ids: Column, ranks: bytes) -> Column:
     """
 
     @F.arrow_udf("binary")
-    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = {i: token for token, i in read_ranks(ranks).items()}
-        for batch in batches:
-            values, ends = _rows_of(batch)
-            rows = (b"".join(map(table.__getitem__, values[a:b].tolist())) for a, b in pairwise(ends))
-            yield pa.array(rows, pa.binary())
+    def joined(batch: pa.Array) -> pa.Array:
+        table = _token_table(ranks)
+        values, ends = _rows_of(batch)
+        return pa.array((b"".join(map(table.__getitem__, values[a:b].tolist())) for a, b in pairwise(ends)), pa.binary())
 
     return joined(ids)
 

@@ -13,7 +13,7 @@ expression's step for every match.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -133,13 +133,13 @@ def split(texts: list[str]) -> Block:
     return Block(joined.encode(), offsets[edges[:-1]], offsets[edges[1:]], owner)
 
 
-def blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that are split together."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > BLOCK_CHARS:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+def blocks(lengths: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts, given their lengths, that are split together."""
+    start = size = end = 0
+    for end, length in enumerate(lengths, 1):
+        if size and size + length > BLOCK_CHARS:
+            yield start, end - 1
+            start, size = end - 1, 0
+        size += length
+    if start < end:
+        yield start, end

@@ -41,7 +41,7 @@ def token_count(text: Column, tokenizer_json: str) -> Column:
                 totals[i] = len(parts) - 1
                 texts += parts
                 owner += [i] * len(parts)
-            for start, end in blocks(texts):
+            for start, end in blocks(map(len, texts)):
                 block = split(texts[start:end])
                 hashes, index, place = block.distinct()
                 if len(known) > REMEMBERED_WORDS:
