@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import io
 import json
+import os
 import pickle
 import re
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ from tickflow.llm.merges import byte_characters
 from tickflow.llm.tables import written
 
 #: Characters of text in a block, characters whose words are looked up at a time, and words whose alignment a task remembers.
-BLOCK_CHARS, PIECE_CHARS, REMEMBERED_WORDS = 4_000_000, 400_000, 200_000
+BLOCK_CHARS, PIECE_CHARS, REMEMBERED_WORDS = 2_000_000, 200_000, 100_000
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 _WORD_EDGE = re.compile(r"(?<=\S) (?= *[^ ])")
@@ -91,6 +92,7 @@ class Tokenizers:
         import sentencepiece
         import tokenizers
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.a = tokenizers.Tokenizer.from_str(a_json)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         characters = byte_characters()
