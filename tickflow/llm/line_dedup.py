@@ -17,6 +17,8 @@ from tickflow.llm.tables import written
 COUNTED_HASHES = 1 << 16
 #: Bits of a filter for keys; keys that it lets through by chance are dropped by the join after it.
 FILTER_BITS = 1 << 24
+#: Rare words of a line by which it looks for the earliest line like it, before all others.
+SETTLING_WORDS = 3
 WHITE_SPACE = " \t\r\x0b\x0c"
 LINE = ["doc_id", "version", "line_no"]
 
@@ -32,12 +34,12 @@ def _key_filter(keys: DataFrame, *columns: str) -> Column:
 
 
 def _word_levels(docs: DataFrame) -> Column:
-    """How common words are, by hash: an array with two steps to a doubling."""
+    """How common words are, by hash: an array with two steps to a doubling, in the top bits of a long."""
     words = docs.select(F.explode(F.split("text", f"[\n{WHITE_SPACE}]+")).alias("w"))
     counts = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(COUNTED_HASHES - 1)).alias("slot")).agg(F.count("*").alias("n"))
     levels = ["0"] * COUNTED_HASHES
     for slot, level in counts.select("slot", F.floor(F.log2("n") * 2)).collect():  # as many rows at any size
-        levels[slot] = str(level)
+        levels[slot] = str(level << 56)
     return F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")
 
 
@@ -46,75 +48,107 @@ def _word_hashes(line: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(F.split(line, f"[{WHITE_SPACE}]+"), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _turned_bits(words: Column) -> Column:
+    """64 bits, of which each word turns one over: sets differ in at least as many words as these in bits."""
+    one, place = F.lit(1).cast("bigint"), F.lit(63)
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda found, w: found.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(place).cast("int"))))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id, version, line_no`` of every line of ``docs`` that is like an earlier one.
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that has a word, by its place."""
+    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
 
-    Lines are in order of document id, then of their place in the text.  Two are alike when the
-    Jaccard similarity of their sets of words is at least ``similarity``.  ``version`` is a hash of
-    the text, which tells rows with the same id apart; rows repeated in full count once.
-    """
+
+def _word_sets(docs: DataFrame, similarity: float) -> DataFrame:
+    """Every line's set of words: its size ``n``, a hash ``set``, 64 ``bits`` and the rarest words, ``prefix``."""
     levels = _word_levels(docs)
 
     def code(h: Column) -> Column:
         """How common the word is, then its hash: sorting by it puts rare words first."""
-        return F.shiftleft(F.get(levels, h.bitwiseAND(F.lit(COUNTED_HASHES - 1)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+        return F.get(levels, h.bitwiseAND(F.lit(COUNTED_HASHES - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     n = F.size("codes")
-    sets = _lines(docs).select(*LINE, F.sort_array(F.transform(_word_hashes(F.col("line")), code)).alias("codes")).where(n > 0)
+    sets = _lines(docs).select(*LINE, F.sort_array(F.transform(_word_hashes(F.col("line")), code)).alias("codes"))
     first_words = F.slice("codes", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
-    # Each word turns one of 64 bits over: sets differ in at least as many words as these differ in bits.
-    bits = F.aggregate("codes", F.lit(0).cast("bigint"), lambda found, c: found.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), c.bitwiseAND(F.lit(63)).cast("int"))))
-    short = F.transform(first_words, lambda c: c.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
-    sets = written(sets.select(*LINE, n.alias("n"), F.xxhash64("codes").alias("set"), bits.alias("bits"), short.alias("prefix")), "line-sets")
+    return sets.select(*LINE, n.alias("n"), F.xxhash64("codes").alias("set"), _turned_bits(F.col("codes")).alias("bits"), F.transform(first_words, lambda c: c.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"))
+
+
+def _may_be_alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the sizes and bits of two sets allow the similarity."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    return (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9) & (differ <= n + m - 2 * _least_shared(n, m, similarity))
+
+
+def _least_shared(n: Column, m: Column, similarity: float) -> Column:
+    return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-9)
 
+
+def _later_of_alike(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``id`` of each ``later`` line of ``pairs`` that is alike in full to an ``earlier`` one."""
+    pairs = written(pairs.select("earlier", "later").distinct(), "line-pairs")
+    ids = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct()
+    keys = written(firsts.join(ids, "id").select("id", *LINE), "candidates")
+    texts = _lines(docs.where(_key_filter(keys, "doc_id"))).where(_key_filter(keys, *LINE)).alias("l")
+    same = F.col("l.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("l.version") == F.col("k.version")) & (F.col("l.line_no") == F.col("k.line_no"))
+    words = texts.join(keys.alias("k"), same).select("id", _word_hashes(F.col("line")).alias("words"))
+
+    def quarter(k: int) -> Column:
+        return F.filter("words", lambda w: F.shiftrightunsigned(w, 62) == k)
+
+    sketch = F.array(*(_turned_bits(quarter(k)) for k in range(4)))
+    # A row repeated in full gives its lines more than once, which changes no answer.
+    words = written(words.select("id", "words", F.size("words").alias("n"), sketch.alias("sketch")), "candidate-lines")
+
+    # Most pairs that aren't alike differ too much in 256 bits already; only the others meet with all their words.
+    a, b = words.select("id", "n", "sketch").alias("a"), words.select("id", "n", "sketch").alias("b")
+    differ = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(4)), F.lit(0))
+    close = differ <= F.col("a.n") + F.col("b.n") - 2 * _least_shared(F.col("a.n"), F.col("b.n"), similarity)
+    pairs = pairs.join(a, F.col("earlier") == F.col("a.id")).join(b, (F.col("later") == F.col("b.id")) & close).select("earlier", "later")
+    both = pairs.join(words.select("id", "words").toDF("earlier", "v"), "earlier").join(words.select("id", "words").toDF("later", "w"), "later")
+    overlap = F.size(F.array_intersect("v", "w"))
+    alike = overlap >= (F.size("v") + F.size("w") - overlap) * similarity - 1e-9
+    return written(both.where(alike).select(F.col("later").alias("id")).distinct(), "alike-lines")
+
+
+def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``doc_id, version, line_no`` of every line of ``docs`` that is like an earlier one.
+
+    Lines are in order of document id, then of their place in the text.  Two are alike when the
+    Jaccard similarity of their sets of words is at least ``similarity``.  ``version`` is a hash of
+    the text, which tells rows with the same id apart; rows repeated in full count once.
+    """
     place = F.struct(*LINE)
-    firsts = sets.groupBy("set").agg(F.min(F.struct(*LINE, "n", "bits", "prefix")).alias("f"))
-    firsts = written(firsts.select("set", F.struct(*(F.col(f"f.{c}") for c in LINE)).alias("first"), "f.n", "f.bits", "f.prefix"), "first-lines")
-    lines = firsts.select("set", "first")
-
-    def words_of(rows: DataFrame) -> DataFrame:
-        """The first words of each set that is large enough to be like one with a word more."""
-        return rows.where(F.col("n") >= (F.col("n") + 1) * similarity - 1e-9).select("set", "n", "bits", F.col("first.doc_id").alias("doc_id"), F.posexplode("prefix").alias("at", "code"))
-
-    def may_be_alike(a: str, b: str) -> Column:
-        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-        shared = F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-9)
-        possible = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))  # if this is the first word they share
-        differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
-        return (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9) & (possible >= shared) & (differ <= n + m - 2 * shared)
-
-    def later_of_alike(met: DataFrame) -> DataFrame:
-        """``set, line`` of the later one of each pair (``s``, ``t``) that is alike in full."""
-        met = written(met.select(F.least("s", "t").alias("s"), F.greatest("s", "t").alias("t")).distinct(), "met-sets")
-        placed = met.join(lines.toDF("s", "x"), "s").join(lines.toDF("t", "y"), "t")
-        later = F.when(F.col("x") < F.col("y"), F.col("t")).otherwise(F.col("s"))
-        pairs = written(placed.select(later.alias("set"), F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), "line-pairs")
-        keys = written(pairs.select("a.*").unionByName(pairs.select("b.*")).distinct(), "candidates")
-        texts = _lines(docs.where(_key_filter(keys, "doc_id"))).select(place.alias("line_id"), "line").where(_key_filter(keys.select(place.alias("line_id")), "line_id"))
-        words = written(texts.dropDuplicates(["line_id"]).select("line_id", _word_hashes(F.col("line")).alias("words")), "candidate-lines")
-        both = pairs.join(words.toDF("a", "v"), "a").join(words.toDF("b", "w"), "b")
-        overlap = F.size(F.array_intersect("v", "w"))
-        alike = overlap >= (F.size("v") + F.size("w") - overlap) * similarity - 1e-9
-        return written(both.where(alike).select("set", F.col("b").alias("line")).distinct(), "alike-lines")
-
-    # Lines of a large group of near copies mostly match the first with the same word and size.
-    # Each is compared with the earliest such line alone; only those that this doesn't settle are
-    # compared with all that they meet.
-    tokens = words_of(firsts).alias("t")
-    heads = words_of(firsts).groupBy("code", "n").agg(F.min(F.struct("doc_id", "set", "bits", "at")).alias("h")).select("code", "n", "h.*").alias("h")
-    same = (F.col("t.code") == F.col("h.code")) & (F.col("t.n") == F.col("h.n")) & (F.col("t.set") != F.col("h.set"))
-    nearest = tokens.join(heads, same & may_be_alike("t", "h")).groupBy(F.col("t.set").alias("s")).agg(F.min(F.struct("h.doc_id", "h.set")).alias("h"))
-    settled = later_of_alike(nearest.select("s", F.col("h.set").alias("t")))
-    rest = words_of(firsts.join(settled.select("set").distinct(), "set", "left_anti")).alias("r")
-    meets = (F.col("t.code") == F.col("r.code")) & (F.col("t.set") != F.col("r.set")) & may_be_alike("t", "r")
-    others = later_of_alike(tokens.join(rest, meets).select(F.col("t.set").alias("s"), F.col("r.set").alias("t")))
-    alike = settled.unionByName(others).select("line.*")
-
-    copies = sets.select(*LINE, "set").join(lines, "set").where(place != F.col("first")).select(*LINE)
+    sets = written(_word_sets(docs, similarity), "line-sets")
+    firsts = sets.groupBy("set").agg(F.min(F.struct(*LINE, "n", "bits", "prefix")).alias("f")).select("set", "f.*")
+    # Numbered in the lines' order, so that of two sets the one with the smaller id came first.
+    firsts = written(firsts.orderBy(*LINE).select(F.monotonically_increasing_id().alias("id"), "*"), "first-lines")
+    joined = firsts.where(F.col("n") >= (F.col("n") + 1) * similarity - 1e-9)  # smaller sets are only like their copies
+
+    # Lines of a large group of near copies mostly match the earliest line that has one of a few of
+    # their rare words, chosen by hash, and their size.
+    few = joined.select("id", "n", "bits", F.explode(F.slice(F.sort_array("prefix"), 1, SETTLING_WORDS)).alias("code"))
+    heads = few.groupBy("code", "n").agg(F.min(F.struct("id", "bits")).alias("h")).select("code", "n", "h.*")
+    meets = (F.col("t.code") == F.col("h.code")) & (F.col("t.n") == F.col("h.n")) & (F.col("h.id") < F.col("t.id"))
+    near = few.alias("t").join(heads.alias("h"), meets & _may_be_alike("t", "h", similarity))
+    settled = _later_of_alike(docs, firsts, near.select(F.col("h.id").alias("earlier"), F.col("t.id").alias("later")), similarity)
+
+    # All others are compared with every earlier line that they share a rare word with.  The last bit
+    # of ``key`` says whether a line is still open; both sides of the join read the same shuffle.
+    open_ids = joined.join(settled.withColumn("done", F.lit(True)), "id", "left")
+    key = F.col("id") * 2 + F.col("done").isNull().cast("int")
+    words = open_ids.select(key.alias("key"), "n", "bits", F.posexplode("prefix").alias("at", "code"))
+    e, o = words.alias("e"), words.alias("o")
+    earlier = F.col("e.key") < F.col("o.key") * F.col("o.key").bitwiseAND(F.lit(1)) - 1
+    possible = F.least(F.col("e.n") - F.col("e.at"), F.col("o.n") - F.col("o.at"))  # if this is the first word they share
+    enough = possible >= _least_shared(F.col("e.n"), F.col("o.n"), similarity)
+    met = e.join(o, (F.col("e.code") == F.col("o.code")) & earlier & enough & _may_be_alike("e", "o", similarity))
+    others = _later_of_alike(docs, firsts, met.select(F.shiftright("e.key", 1).alias("earlier"), F.shiftright("o.key", 1).alias("later")), similarity)
+
+    alike = firsts.join(settled.unionByName(others), "id").select(*LINE)
+    first = firsts.select("set", place.alias("first"))
+    copies = sets.select(*LINE, "set").join(first, "set").where(place != F.col("first")).select(*LINE)
     return copies.unionByName(alike).distinct()
 
 
