@@ -27,6 +27,8 @@ MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
+#: What opens no tag where no ">" follows.
+NO_TAG = re.compile("<(?!!--)")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
@@ -95,9 +97,12 @@ def items(page: str) -> Iterator[tuple[str, str, str | None]]:
     Parts nested in an article are written ``article/part``; on a page with an article, what stands
     in no named part is ``outside``.
     """
+    last = page.rfind(">") + 1
+    page = page[:last] + NO_TAG.sub("&lt;", page[last:])
     lower = page.lower()
     plain = "outside" if "<article" in lower or "<main" in lower else "body"
     stack: list[tuple[str, str]] = []
+    opened: Counter = Counter()  # names in the stack
     part, at = plain, 0
     for m in MARKUP.finditer(page):
         if m.start() > at:
@@ -109,16 +114,17 @@ def items(page: str) -> Iterator[tuple[str, str, str | None]]:
         tag = tag.lower()
         if closing:
             yield part, tag, None
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    part = stack[i][1]
-                    del stack[i:]
-                    break
+            before = opened[tag]
+            while before and opened[tag] == before:  # closes what was left open inside, too
+                name, part = stack.pop()
+                opened[name] -= 1
             continue
         if tag in ("p", "li") and stack and stack[-1][0] == tag:
             part = stack.pop()[1]  # its end tag may be left out
+            opened[tag] -= 1
         if tag not in VOID and not attributes.endswith("/"):
             stack.append((tag, part))
+            opened[tag] += 1
             inner = _part(tag, attributes, part.removeprefix("article/"))
             if inner != part.removeprefix("article/"):
                 part = f"article/{inner}" if part.startswith("article") and inner != "article" else inner
