@@ -68,7 +68,8 @@ def mix_sources(
     ``total`` is the budget in ``tokens``, by default as many as the corpus has; ``tokens`` is a
     row's size, by default its words.  No row is taken more than ``most_epochs`` times.  A leaf takes
     rows while they fit, so it stays within its budget by less than one document.  Rows without
-    words are never taken; repeated rows are taken or left together.
+    words are never taken; repeated rows are taken or left together.  An ``epoch`` that ``docs``
+    already has is replaced.
     """
     names = list(levels)
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -101,8 +102,8 @@ def mix_sources(
     stop = edge.select("leaf", "rest", unsigned.alias("at"), running.alias("sum")).where("sum > rest").groupBy("leaf").agg(F.min("at").alias("stop"))
     plan = written(budgets.join(stop, "leaf", "left"), "mixture")
 
-    taken = docs.withColumns({"_leaf": tree, "_version": F.xxhash64("text"), "_tokens": size}).where("_tokens > 0").join(plan.withColumnRenamed("leaf", "_leaf"), "_leaf")
-    at = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("whole"), "doc_id", "_version"), 1)
-    more = (F.col("rest") > 0) & (F.col("stop").isNull() | (at < F.col("stop")))
-    epochs = F.col("whole") + more.cast("int")
-    return taken.where(epochs > 0).select(*docs.columns, F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch"))
+    taken = docs.withColumns({"_leaf": tree, "_version": F.xxhash64("text"), "_tokens": size}).where("_tokens > 0").join(plan.select(*(F.col(c).alias(f"_{c}") for c in plan.columns)), "_leaf")
+    at = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_whole"), "doc_id", "_version"), 1)
+    more = (F.col("_rest") > 0) & (F.col("_stop").isNull() | (at < F.col("_stop")))
+    epochs = F.col("_whole") + more.cast("int")
+    return taken.where(epochs > 0).select(*(c for c in docs.columns if c != "epoch"), F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch"))
