@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -315,3 +316,21 @@ def test_span_hashes_depend_on_the_bytes_alone():
     data = np.frombuffer(b"abc abc xbc", np.uint8)
     h = span_hashes(data, np.array([0, 4, 8]), np.array([3, 7, 11]))
     assert h[0] == h[1] != h[2]
+
+
+def test_broken_pages_take_time_in_proportion():
+    start = time.process_time()
+    many = 300_000
+    assert html_text.best_region("<p>a &amp; b</p>" + "<a " * many, {("word", "body"): 1.0}).startswith("a & b <a <a")
+    assert html_text.best_region("<b>" * many + "word" + "</i>" * many, {("word", "body"): 1.0}) == "word"
+    assert html_text.best_region("<p>5 < 6</p><!-- left > open <b", {("word", "body"): 1.0}) == "5 < 6"
+    assert time.process_time() - start < 20
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", "en", "s", 7), (2, "a b c d e", "en", "s", 7)], DOCS + ", n_removed int")
+    got = line_dedup.drop_repeated_lines(docs)
+    assert got.columns.count("n_removed") == 1 and {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 1}
+    docs = docs.select("doc_id", "text", "source", F.lit(5).alias("epoch"), F.lit("x").alias("rest"), F.lit("y").alias("whole"), F.lit("z").alias("stop"))
+    mixed = mixing.mix_sources(docs, {"source": F.col("source")}, {})
+    assert mixed.columns.count("epoch") == 1 and {(r.doc_id, r.epoch, r.rest, r.whole) for r in mixed.collect()} == {(1, 0, "x", "y"), (2, 0, "x", "y")}

@@ -155,9 +155,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the lines that are like an earlier one, and ``n_removed``, how many went.
 
-    Every row stays; a text may end up empty.  Null texts stay null and blank lines stay.  See
+    An ``n_removed`` that ``docs`` already has is replaced.  Every row stays; a text may end up empty.  Null texts stay null and blank lines stay.  See
     :func:`repeated_lines` for which lines are alike.
     """
+    docs = docs.drop("n_removed")
     gone = written(repeated_lines(docs, similarity).groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("_gone")), "repeated-lines")
     touched = F.coalesce(_key_filter(gone, "doc_id"), F.lit(False))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
