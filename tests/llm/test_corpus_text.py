@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -334,3 +335,27 @@ def test_columns_named_like_results_are_replaced(spark):
     docs = docs.select("doc_id", "text", "source", F.lit(5).alias("epoch"), F.lit("x").alias("rest"), F.lit("y").alias("whole"), F.lit("z").alias("stop"))
     mixed = mixing.mix_sources(docs, {"source": F.col("source")}, {})
     assert mixed.columns.count("epoch") == 1 and {(r.doc_id, r.epoch, r.rest, r.whole) for r in mixed.collect()} == {(1, 0, "x", "y"), (2, 0, "x", "y")}
+
+
+def test_a_filter_on_the_language_predicts_it_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "some text", None, None)], DOCS)
+    model = language.fit(["some text", "ein Text"], ["en", "de"])
+    found = docs.withColumn("lang", language.predict(F.col("text"), model)["lang"]).where("lang != 'und'")
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r.lang for r in found.collect()] == ["en"]
+
+
+def test_hashing_words_takes_little_memory_beside_the_text():
+    from tickflow.llm.pretokens import word_hashes
+
+    data = np.frombuffer(random.Random(6).randbytes(8_000_000), np.uint8)
+    ends = np.r_[np.arange(16, 4_000_000, 16), 4_400_000, np.arange(4_400_016, 8_000_001, 16)]  # one word is long
+    starts = np.r_[0, ends[:-1]]
+    tracemalloc.start()
+    hashes = word_hashes(data, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(data)
+    for i in (0, 9_000, 249_999, 250_000, len(ends) - 1):
+        assert hashes[i] == word_hashes(data[starts[i] : ends[i]], np.array([0]), np.array([ends[i] - starts[i]]))[0]

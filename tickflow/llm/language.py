@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -97,16 +98,15 @@ def predict(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang string, score double")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            usable = [i for i, t in enumerate(texts) if model.languages and _has_letter(t)]
-            for k in range(0, len(usable), 64):
-                rows = usable[k : k + 64]
-                found = np.clip(_presence([texts[i] for i in rows]) @ model.weights, 1e-6, 1)
+            names, scores = [UNKNOWN] * len(batch), np.zeros(len(batch))
+            texts = ((i, t.as_py() or "") for i, t in enumerate(batch))  # few are in memory at a time
+            for group in batched(((i, t) for i, t in texts if model.languages and _has_letter(t)), 64):
+                rows = [i for i, _ in group]
+                found = np.clip(_presence([t for _, t in group]) @ model.weights, 1e-6, 1)
                 best = found.argmax(axis=1)
                 scores[rows] = found.max(axis=1) / found.sum(axis=1)
                 for i, b in zip(rows, best.tolist(), strict=True):
                     names[i] = model.languages[b]
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    return of(text)
+    return of.asNondeterministic()(text)  # else a filter on the language predicts it once more, in a second Python process

@@ -24,6 +24,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Characters split at a time; a longer text is split alone and whole.
 BLOCK_CHARS = 1_000_000
+#: Bytes whose words are hashed at a time; a longer word is hashed alone.
+HASHED_BYTES = 1 << 17
 #: Primes just below 2^31, and a base for the powers of each.
 MODULI = ((2_147_483_647, 1_000_003), (2_147_483_629, 998_244_353))
 
@@ -72,9 +74,22 @@ def _prime_powers(base: int, prime: int, size: int) -> np.ndarray:
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each span that tells words apart: two remainders by primes, 62 bits in all.
 
+    The spans follow one another, as words do.  They are hashed a stretch at a time, so memory doesn't
+    grow with ``data``; a hash depends on the span's bytes alone.
+
     Arithmetic modulo a power of two, as in :func:`span_hashes`, is faster, but there are long words with
     few letters that it always confuses.
     """
+    found, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + HASHED_BYTES, side="right")))
+        found[first:last] = _stretch_hashes(data[begin : ends[last - 1]], starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return found
+
+
+def _stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     size = 1 << max(16, int(len(data)).bit_length())
     found = np.zeros(len(starts), np.uint64)
     for prime, base in MODULI:
@@ -124,7 +139,7 @@ def split(texts: list[str]) -> Block:
         if size:
             begins[i + 1 : i + 1 + size] = False
             begins[i + 1 + size] = True
-    width = np.ones(len(chars), np.int64)
+    width = np.ones(len(chars), np.int8)
     for limit in (0x7F, 0x7FF, 0xFFFF):
         width += chars > limit
     offsets = np.r_[0, np.cumsum(width)]
