@@ -80,6 +80,14 @@ def test_alignment_of_empty_tables_and_clashing_columns(spark):
         alignment.align(spark.createDataFrame([], "N_links int, text string"), *files)
 
 
+def test_alignment_reads_few_texts_at_a_time_and_restores_the_setting(spark, monkeypatch):
+    key, seen, write = "spark.sql.execution.arrow.maxRecordsPerBatch", [], alignment.written
+    monkeypatch.setattr(alignment, "written", lambda df, name: seen.append(int(spark.conf.get(key))) or write(df, name))
+    before = spark.conf.get(key)
+    alignment.align(spark.createDataFrame([(1, "a b")], "id int, text string"), tokenizer_file(ENGLISH_TOKENIZER).decode(), tokenizer_file(PIECES))
+    assert seen == [1_000] and spark.conf.get(key) == before
+
+
 def alternating(size: int, x: str, y: str) -> str:
     """A word whose letters follow the parity of the bits of their places: hashes modulo a power of two confuse x and y."""
     return "".join(x if bin(i).count("1") % 2 else y for i in range(size))

@@ -19,6 +19,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.llm.merges import byte_characters
-from tickflow.llm.tables import written
+from tickflow.llm.tables import short_batches, written
 
 #: Characters of text in a block, characters whose words are looked up at a time, and words whose alignment a task remembers.
 BLOCK_CHARS, PIECE_CHARS, REMEMBERED_WORDS = 2_000_000, 200_000, 100_000
@@ -113,6 +114,12 @@ class Tokenizers:
         return [e.ids for e in a], self.b.encode(words, num_threads=1)
 
 
+@lru_cache(maxsize=1)
+def _loaded(a_json: str, b_model: bytes) -> Tokenizers:
+    """The tokenizers, kept for a Python process's next tasks."""
+    return Tokenizers(a_json, b_model)
+
+
 @dataclass
 class AlignedWords:
     """Words with their alignment; the i-th word's links are ``links[first[i] : first[i] + n_links[i]]``."""
@@ -195,7 +202,7 @@ def align(docs: DataFrame, a_json: str, b_model: bytes, text_col: str = "text")
         from pyspark import TaskContext
 
         block = TaskContext.get().partitionId() << 32
-        known = AlignedWords(Tokenizers(a_json, b_model))
+        known = AlignedWords(_loaded(a_json, b_model))
         rows: list[pa.RecordBatch] = []
         texts: list[np.ndarray] = []
         size = 0
@@ -235,7 +242,9 @@ def align(docs: DataFrame, a_json: str, b_model: bytes, text_col: str = "text")
                 known.add(["a"])
             yield result()
 
-    blocks = written(source.mapInArrow(align_blocks, "block bigint, data binary, links array<bigint>, counts array<bigint>"), "aligned-blocks")
+    aligned = source.mapInArrow(align_blocks, "block bigint, data binary, links array<bigint>, counts array<bigint>")
+    with short_batches(docs.sparkSession):
+        blocks = written(aligned, "aligned-blocks")
     found = blocks.select("block", F.posexplode(F.arrays_zip("links", "counts")).alias("at", "l"))
     found = found.select("block", "at", F.col("l.links").alias("link"), F.col("l.counts").alias("n"))
     totals = found.groupBy("link").agg(F.sum("n").alias("total"))
