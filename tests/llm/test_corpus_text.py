@@ -63,6 +63,34 @@ def test_line_dedup_of_short_lines_at_lower_similarity(spark, similarity, left):
     assert [r.text for r in line_dedup.drop_repeated_lines(docs, similarity).collect()] == [left]
 
 
+def test_line_dedup_of_long_lines_matches_comparing_all_pairs(spark):
+    rng = random.Random(11)
+    lines = []
+    for size in (58, 64, 65, 72, 90, 130, 160):
+        own = [f"w{rng.randrange(3_000)}" for _ in range(size)]
+        lines.append(" ".join(own))
+        for changed in (size // 12, size // 9, size // 8):
+            near = own[:]
+            for i in rng.sample(range(size), changed):
+                near[i] = f"w{rng.randrange(3_000)}"
+            lines += ["\t ".join(near), " " + " ".join(own[changed * 2 :]) + "\r"]
+    rng.shuffle(lines)
+    gone = [any(jaccard(a, b) >= 0.8 for a in lines[:n]) for n, b in enumerate(lines)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, "\n".join(lines), None, None)], DOCS)).first()
+    assert 0 < sum(gone) == got.n_removed < len(lines) - 7
+    assert got.text == "\n".join(line for line, g in zip(lines, gone, strict=True) if not g)
+
+
+def test_long_lines_with_other_words_are_no_candidates(spark):
+    rng = random.Random(12)
+    lines = [[f"w{rng.randrange(100_000)}" for _ in range(150)] for _ in range(40)]
+    lines.append(lines[0][:-8] + ["other"])
+    docs = spark.createDataFrame([(1, "\n".join(map(" ".join, lines)), None, None)], DOCS)
+    sets = line_dedup._word_sets(docs, 0.8).localCheckpoint()
+    pairs = sets.alias("a").join(sets.alias("b"), (F.col("a.line_no") < F.col("b.line_no")) & line_dedup._may_be_alike("a", "b", 0.8))
+    assert [tuple(r) for r in pairs.select("a.line_no", "b.line_no").collect()] == [(0, 40)]
+
+
 @pytest.mark.parametrize("parts", [2, 3, 4])
 def test_near_fingerprints_match_comparing_all_pairs(spark, parts):
     rng = random.Random(parts)

@@ -19,7 +19,10 @@ COUNTED_HASHES = 1 << 16
 FILTER_BITS = 1 << 24
 #: Rare words of a line by which it looks for the earliest line like it, before all others.
 SETTLING_WORDS = 3
-WHITE_SPACE = " \t\r\x0b\x0c"
+#: Sets of more words than this have 128 bits to tell them apart, all others 64.
+LARGE_SET = 64
+#: White space between words other than the space itself.
+WHITE_SPACE = "\t\r\x0b\x0c"
 LINE = ["doc_id", "version", "line_no"]
 
 
@@ -35,7 +38,7 @@ def _key_filter(keys: DataFrame, *columns: str) -> Column:
 
 def _word_levels(docs: DataFrame) -> Column:
     """How common words are, by hash: an array with two steps to a doubling, in the top bits of a long."""
-    words = docs.select(F.explode(F.split("text", f"[\n{WHITE_SPACE}]+")).alias("w"))
+    words = docs.select(F.explode(F.split(F.regexp_replace("text", f"[\n{WHITE_SPACE}]", " "), " ")).alias("w"))
     counts = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(COUNTED_HASHES - 1)).alias("slot")).agg(F.count("*").alias("n"))
     levels = ["0"] * COUNTED_HASHES
     for slot, level in counts.select("slot", F.floor(F.log2("n") * 2)).collect():  # as many rows at any size
@@ -44,8 +47,8 @@ def _word_levels(docs: DataFrame) -> Column:
 
 
 def _word_hashes(line: Column) -> Column:
-    """The line's set of words, as hashes."""
-    return F.array_remove(F.array_distinct(F.transform(F.split(line, f"[{WHITE_SPACE}]+"), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+    """The set of words of a line of :func:`_lines`, as hashes."""
+    return F.array_remove(F.array_distinct(F.transform(F.split(line, " "), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
 def _turned_bits(words: Column) -> Column:
@@ -55,30 +58,46 @@ def _turned_bits(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that has a word, by its place."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
+    """Every line that has a word, by its place, with spaces for all white space."""
+    spaced = F.regexp_replace("text", f"[{WHITE_SPACE}]", " ")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
+    return lines.where(F.trim("line") != "")
 
 
 def _word_sets(docs: DataFrame, similarity: float) -> DataFrame:
-    """Every line's set of words: its size ``n``, a hash ``set``, 64 ``bits`` and the rarest words, ``prefix``."""
+    """Every line's set of words: its size ``n``, a hash ``set``, the rarest words, ``prefix``, and bits.
+
+    Each word turns one of 64 ``bits`` over.  In a large set, half of the words also turn over one of
+    ``more``, so that these and ``bits`` without them are 128 bits.
+    """
     levels = _word_levels(docs)
 
     def code(h: Column) -> Column:
         """How common the word is, then its hash: sorting by it puts rare words first."""
-        return F.get(levels, h.bitwiseAND(F.lit(COUNTED_HASHES - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(h, 8))
+        level = F.coalesce(F.get(levels, h.bitwiseAND(F.lit(COUNTED_HASHES - 1)).cast("int")), F.lit(0).cast("bigint"))
+        return level.bitwiseOR(F.shiftrightunsigned(h, 8))  # never null, which makes sorting faster
 
     n = F.size("codes")
     sets = _lines(docs).select(*LINE, F.sort_array(F.transform(_word_hashes(F.col("line")), code)).alias("codes"))
     first_words = F.slice("codes", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
-    return sets.select(*LINE, n.alias("n"), F.xxhash64("codes").alias("set"), _turned_bits(F.col("codes")).alias("bits"), F.transform(first_words, lambda c: c.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"))
+    half = F.filter("codes", lambda c: c.bitwiseAND(F.lit(64)) != 0)
+    return sets.select(
+        *LINE,
+        n.alias("n"),
+        F.xxhash64("codes").alias("set"),
+        _turned_bits(F.col("codes")).alias("bits"),
+        F.when(n > LARGE_SET, _turned_bits(half)).alias("more"),
+        F.transform(first_words, lambda c: c.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
+    )
 
 
 def _may_be_alike(a: str, b: str, similarity: float) -> Column:
     """Whether the sizes and bits of two sets allow the similarity."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
-    return (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9) & (differ <= n + m - 2 * _least_shared(n, m, similarity))
+    most = n + m - 2 * _least_shared(n, m, similarity)
+    bits, more = (F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")) for c in ("bits", "more"))
+    differ = F.bit_count(more) + F.bit_count(bits.bitwiseXOR(more))  # null unless both sets are large
+    return (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9) & (F.bit_count(bits) <= most) & F.coalesce(differ <= most, F.lit(True))
 
 
 def _least_shared(n: Column, m: Column, similarity: float) -> Column:
@@ -121,30 +140,35 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     place = F.struct(*LINE)
     sets = written(_word_sets(docs, similarity), "line-sets")
-    firsts = sets.groupBy("set").agg(F.min(F.struct(*LINE, "n", "bits", "prefix")).alias("f")).select("set", "f.*")
+    firsts = sets.groupBy("set").agg(F.min(F.struct(*LINE, "n", "bits", "more", "prefix")).alias("f")).select("set", "f.*")
     # Numbered in the lines' order, so that of two sets the one with the smaller id came first.
     firsts = written(firsts.orderBy(*LINE).select(F.monotonically_increasing_id().alias("id"), "*"), "first-lines")
     joined = firsts.where(F.col("n") >= (F.col("n") + 1) * similarity - 1e-9)  # smaller sets are only like their copies
 
     # Lines of a large group of near copies mostly match the earliest line that has one of a few of
     # their rare words, chosen by hash, and their size.
-    few = joined.select("id", "n", "bits", F.explode(F.slice(F.sort_array("prefix"), 1, SETTLING_WORDS)).alias("code"))
-    heads = few.groupBy("code", "n").agg(F.min(F.struct("id", "bits")).alias("h")).select("code", "n", "h.*")
+    few = joined.select("id", "n", "bits", "more", F.explode(F.slice(F.sort_array("prefix"), 1, SETTLING_WORDS)).alias("code"))
+    heads = few.groupBy("code", "n").agg(F.min_by("bits", "id").alias("bits"), F.min_by("more", "id").alias("more"), F.min("id").alias("id"), F.count("*").alias("lines"))
+    heads = written(heads.where("lines > 1"), "first-of-word")
+    few = few.where(_key_filter(heads, "code", "n"))
     meets = (F.col("t.code") == F.col("h.code")) & (F.col("t.n") == F.col("h.n")) & (F.col("h.id") < F.col("t.id"))
     near = few.alias("t").join(heads.alias("h"), meets & _may_be_alike("t", "h", similarity))
     settled = _later_of_alike(docs, firsts, near.select(F.col("h.id").alias("earlier"), F.col("t.id").alias("later")), similarity)
 
-    # All others are compared with every earlier line that they share a rare word with.  The last bit
-    # of ``key`` says whether a line is still open; both sides of the join read the same shuffle.
+    # All others are compared with every earlier line that they share a rare word with.  The smaller of two
+    # sets has that word among fewer of its rarest than the larger one.  The last bit of ``key`` says
+    # whether a line is still open.
     open_ids = joined.join(settled.withColumn("done", F.lit(True)), "id", "left")
     key = F.col("id") * 2 + F.col("done").isNull().cast("int")
-    words = open_ids.select(key.alias("key"), "n", "bits", F.posexplode("prefix").alias("at", "code"))
-    e, o = words.alias("e"), words.alias("o")
-    earlier = F.col("e.key") < F.col("o.key") * F.col("o.key").bitwiseAND(F.lit(1)) - 1
-    possible = F.least(F.col("e.n") - F.col("e.at"), F.col("o.n") - F.col("o.at"))  # if this is the first word they share
-    enough = possible >= _least_shared(F.col("e.n"), F.col("o.n"), similarity)
-    met = e.join(o, (F.col("e.code") == F.col("o.code")) & earlier & enough & _may_be_alike("e", "o", similarity))
-    others = _later_of_alike(docs, firsts, met.select(F.shiftright("e.key", 1).alias("earlier"), F.shiftright("o.key", 1).alias("later")), similarity)
+    words = open_ids.select(key.alias("key"), "n", "bits", "more", F.posexplode("prefix").alias("at", "code"))
+    s, l = words.where(F.col("n") - F.col("at") >= _least_shared(F.col("n"), F.col("n"), similarity)).alias("s"), words.alias("l")
+    smaller = (F.col("s.n") < F.col("l.n")) | (F.col("s.n") == F.col("l.n")) & (F.col("s.key") < F.col("l.key"))
+    earlier, later = F.least("s.key", "l.key"), F.greatest("s.key", "l.key")
+    possible = F.least(F.col("s.n") - F.col("s.at"), F.col("l.n") - F.col("l.at"))  # if this is the first word they share
+    enough = possible >= _least_shared(F.col("s.n"), F.col("l.n"), similarity)
+    is_open = later.bitwiseAND(F.lit(1)) == 1
+    met = s.join(l, (F.col("s.code") == F.col("l.code")) & smaller & enough & is_open & _may_be_alike("s", "l", similarity))
+    others = _later_of_alike(docs, firsts, met.select(F.shiftright(earlier, 1).alias("earlier"), F.shiftright(later, 1).alias("later")), similarity)
 
     alike = firsts.join(settled.unionByName(others), "id").select(*LINE)
     first = firsts.select("set", place.alias("first"))
