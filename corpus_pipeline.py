@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm import bpe, language, line_dedup, queries, simhash
-from tickflow.llm.tables import table, written
+from tickflow.llm.tables import short_batches, table, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,7 +39,9 @@ def encode_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ranks = queries.tokenizer_file(queries.MULTI_RANKS)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    ids = bpe.encode(docs.withColumn("_digest", digest), ranks)
+    with short_batches(spark):
+        # Written before they are decoded, so that no task needs a Python process for either at the same time.
+        ids = written(bpe.encode(docs.withColumn("_digest", digest), ranks), "token-ids")
     same = F.sha2(bpe.decode(F.col("ids"), ranks), 256) == F.col("_digest")
     return ids.withColumn("round_trip", same).drop("_digest")
 

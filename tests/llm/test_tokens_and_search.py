@@ -76,3 +76,15 @@ def test_top_k_matches_all_scores(spark, monkeypatch):
     few = vectors.where("vec_id < 3")
     assert top_k.exact_top_k(few, few.where("vec_id = 0")).count() == 2
     assert top_k.exact_top_k(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_token_ids_are_written_before_they_are_decoded(spark, capsys):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "Some text, 12 words."), (2, ""), (3, None)], "doc_id bigint, text string")
+    found = corpus_pipeline.encode_text(spark, docs, "")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "CoGroups" not in plan  # one Python process for each task
+    rows = {r.doc_id: r for r in found.collect()}
+    assert len(rows) == 3 and all(r.round_trip for r in rows.values()) and rows[1].ids and not rows[2].ids
