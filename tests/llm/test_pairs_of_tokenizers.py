@@ -88,6 +88,23 @@ def test_alignment_reads_few_texts_at_a_time_and_restores_the_setting(spark, mon
     assert seen == [1_000] and spark.conf.get(key) == before
 
 
+def test_words_are_encoded_few_at_a_time_and_those_without_groups_are_kept():
+    tokenizer = alignment.Tokenizers(tokenizer_file(ENGLISH_TOKENIZER).decode(), tokenizer_file(PIECES))
+    encode, sizes = tokenizer.a.encode_batch_fast, []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return encode(words, **options)
+
+    tokenizer.a = Counting()
+    known = alignment.AlignedWords(tokenizer)
+    texts = [[f"w{i}" for i in range(2_500)], ["▁x", "plain"], ["plain"]]  # B turns the first sign into a space
+    assert [len(own) for own in known.places(texts)] == [2_500, 0, 1]
+    assert [len(own) for own in known.places([["plain", "▁x"], ["w1"]])] == [0, 1]
+    assert sum(sizes) == 2_502 and max(sizes) <= 1_000
+
+
 def alternating(size: int, x: str, y: str) -> str:
     """A word whose letters follow the parity of the bits of their places: hashes modulo a power of two confuse x and y."""
     return "".join(x if bin(i).count("1") % 2 else y for i in range(size))

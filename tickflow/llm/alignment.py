@@ -20,7 +20,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +35,17 @@ from tickflow.llm.tables import short_batches, written
 
 #: Characters of text in a block, characters whose words are looked up at a time, and words whose alignment a task remembers.
 BLOCK_CHARS, PIECE_CHARS, REMEMBERED_WORDS = 2_000_000, 200_000, 100_000
+#: Words that A encodes at a time: its results take about a kilobyte a token until their ids are read.
+ENCODED_WORDS = 1_000
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 _WORD_EDGE = re.compile(r"(?<=\S) (?= *[^ ])")
-_ODD_SPACE = re.compile(r"\s |^ | $")
+_ODD_SPACE = re.compile(r" (?<!\S )")  # a space that starts the text or comes after white space
 
 
 def words_of(text: str) -> list[str]:
     """The words of a text, each without the one space that a tokenizer puts before it."""
-    return _WORD_EDGE.split(text) if _ODD_SPACE.search(text) else text.split(" ")
+    return _WORD_EDGE.split(text) if text.endswith(" ") or _ODD_SPACE.search(text) else text.split(" ")
 
 
 def pieces(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -110,8 +112,10 @@ class Tokenizers:
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """The ids of every word with a space before it, by A and by B (which adds the space itself)."""
-        a = self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
-        return [e.ids for e in a], self.b.encode(words, num_threads=1)
+        a: list[list[int]] = []
+        for some in batched(words, ENCODED_WORDS):
+            a += [e.ids for e in self.a.encode_batch_fast([" " + word for word in some], add_special_tokens=False)]
+        return a, self.b.encode(words, num_threads=1)
 
 
 @lru_cache(maxsize=1)
@@ -129,6 +133,7 @@ class AlignedWords:
     groups: list[str | None] = field(default_factory=list)
     numbers: list[np.ndarray] = field(default_factory=list)
     links: list[np.ndarray] = field(default_factory=list)
+    without_groups: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def add(self, words: list[str]) -> None:
         """Align new words, all at once.  A word that the tokenizers don't give back unchanged has no groups."""
@@ -155,6 +160,7 @@ class AlignedWords:
         texts = iter("".join([f"{t}{s}" for t, s in zip(ids.tolist(), sign.tolist(), strict=True)])[:-1].split("\n"))
         known = len(self.groups)
         self.groups += [next(texts) if n else None for n in n_a.tolist()]
+        self.without_groups = np.r_[self.without_groups, known + np.flatnonzero(n_a == 0)]
         self.place.update(zip(words, range(known, known + len(words)), strict=True))
         n_groups = np.bincount(word[np.r_[True, group[1:] != group[:-1]]] if len(ids) else [], minlength=len(words))
         self.numbers.append(np.stack([n_a, n_b, n_groups, np.bincount(a_word[i], minlength=len(words))]).astype(np.int64))
@@ -162,11 +168,11 @@ class AlignedWords:
 
     def places(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The places of each text's words; none for a text with a word that has no groups."""
-        new = {word for words in texts for word in words}.difference(self.place)
+        new = set().union(*texts).difference(self.place)
         if new:
             self.add(list(new))
         found = [np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)) for words in texts]
-        bad = np.array([i for i, groups in enumerate(self.groups) if groups is None], np.int64)
+        bad = self.without_groups
         return [own[:0] if len(bad) and np.isin(own, bad).any() else own for own in found]
 
 
