@@ -44,6 +44,29 @@ def test_line_dedup_matches_comparing_all_pairs(spark):
         assert got[i].text == want and got[i].n_removed == sum(d == i for d, _ in gone)
 
 
+def test_line_dedup_of_near_copies_of_many_sizes_compares_few_pairs(spark, monkeypatch):
+    rng, lines = random.Random(5), []
+    for i in range(600):  # made-up near copies of one text, cut short in places and with some words replaced
+        own = [f"common{k}" for k in range(rng.randint(60, 75))]
+        for k in range(rng.randint(0, 8)):
+            own[rng.randrange(len(own))] = f"own{i}x{k}"
+        lines.append(" ".join(own))
+    pairs, write = [], line_dedup.written
+
+    def counted(df, name):
+        found = write(df, name)
+        if name == "line-pairs":
+            pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "written", counted)
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame([(i, line, None, None) for i, line in enumerate(lines)], DOCS))
+    sets = [set(line.split()) for line in lines]
+    alike = {i for i, w in enumerate(sets) if any(len(v & w) >= 0.8 * len(v | w) - 1e-9 for v in sets[:i])}
+    assert {r.doc_id for r in got.collect() if r.n_removed} == alike
+    assert sum(pairs) < 10 * len(lines), pairs
+
+
 def test_line_dedup_of_repeated_rows_and_no_rows(spark):
     rows = [(1, "one two three\nfour", "en", "a")] * 2 + [(None, "four", None, None), (2, "four\nfive", "en", "a")]
     got = sorted((r.doc_id or 0, r.text) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect())

@@ -36,10 +36,14 @@ def _key_filter(keys: DataFrame, *columns: str) -> Column:
     return F.getbit(F.get(bits, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
+def _slot(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(F.lit(COUNTED_HASHES - 1))
+
+
 def _word_levels(docs: DataFrame) -> Column:
     """How common words are, by hash: an array with two steps to a doubling, in the top bits of a long."""
     words = docs.select(F.explode(F.split(F.regexp_replace("text", f"[\n{WHITE_SPACE}]", " "), " ")).alias("w"))
-    counts = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(COUNTED_HASHES - 1)).alias("slot")).agg(F.count("*").alias("n"))
+    counts = words.groupBy(_slot(F.col("w")).alias("slot")).agg(F.count("*").alias("n"))
     levels = ["0"] * COUNTED_HASHES
     for slot, level in counts.select("slot", F.floor(F.log2("n") * 2)).collect():  # as many rows at any size
         levels[slot] = str(level << 56)
@@ -60,7 +64,8 @@ def _turned_bits(words: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that has a word, by its place, with spaces for all white space."""
     spaced = F.regexp_replace("text", f"[{WHITE_SPACE}]", " ")
-    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
+    docs = docs.select("doc_id", F.xxhash64("text").alias("version"), spaced.alias("text"))  # once for a text, not for each line
+    lines = docs.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(F.trim("line") != "")
 
 
@@ -72,13 +77,14 @@ def _word_sets(docs: DataFrame, similarity: float) -> DataFrame:
     """
     levels = _word_levels(docs)
 
-    def code(h: Column) -> Column:
+    def code(word: Column) -> Column:
         """How common the word is, then its hash: sorting by it puts rare words first."""
-        level = F.coalesce(F.get(levels, h.bitwiseAND(F.lit(COUNTED_HASHES - 1)).cast("int")), F.lit(0).cast("bigint"))
-        return level.bitwiseOR(F.shiftrightunsigned(h, 8))  # never null, which makes sorting faster
+        level = F.coalesce(F.get(levels, _slot(word)), F.lit(0).cast("bigint"))
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))  # never null, which makes sorting faster
 
     n = F.size("codes")
-    sets = _lines(docs).select(*LINE, F.sort_array(F.transform(_word_hashes(F.col("line")), code)).alias("codes"))
+    codes = F.array_remove(F.array_distinct(F.transform(F.split("line", " "), code)), code(F.lit("")))
+    sets = _lines(docs).select(*LINE, F.sort_array(codes).alias("codes"))
     first_words = F.slice("codes", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
     half = F.filter("codes", lambda c: c.bitwiseAND(F.lit(64)) != 0)
     return sets.select(
@@ -91,13 +97,18 @@ def _word_sets(docs: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _may_be_alike(a: str, b: str, similarity: float) -> Column:
-    """Whether the sizes and bits of two sets allow the similarity."""
+def _room(a: str, b: str, similarity: float) -> Column:
+    """In how many more words two sets could differ, by their sizes and bits, and still have the similarity."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    most = n + m - 2 * _least_shared(n, m, similarity)
     bits, more = (F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")) for c in ("bits", "more"))
     differ = F.bit_count(more) + F.bit_count(bits.bitwiseXOR(more))  # null unless both sets are large
-    return (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9) & (F.bit_count(bits) <= most) & F.coalesce(differ <= most, F.lit(True))
+    return n + m - 2 * _least_shared(n, m, similarity) - F.coalesce(differ, F.bit_count(bits))
+
+
+def _may_be_alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the sizes and bits of two sets allow the similarity."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return (n >= m * similarity - 1e-9) & (m >= n * similarity - 1e-9) & (_room(a, b, similarity) >= 0)
 
 
 def _least_shared(n: Column, m: Column, similarity: float) -> Column:
@@ -145,15 +156,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     firsts = written(firsts.orderBy(*LINE).select(F.monotonically_increasing_id().alias("id"), "*"), "first-lines")
     joined = firsts.where(F.col("n") >= (F.col("n") + 1) * similarity - 1e-9)  # smaller sets are only like their copies
 
-    # Lines of a large group of near copies mostly match the earliest line that has one of a few of
-    # their rare words, chosen by hash, and their size.
+    # Lines of a large group of near copies mostly match one of the earliest lines, one of each size, that have
+    # one of a few of their rare words, chosen by hash.  For each such word only the closest by its bits is compared.
     few = joined.select("id", "n", "bits", "more", F.explode(F.slice(F.sort_array("prefix"), 1, SETTLING_WORDS)).alias("code"))
     heads = few.groupBy("code", "n").agg(F.min_by("bits", "id").alias("bits"), F.min_by("more", "id").alias("more"), F.min("id").alias("id"), F.count("*").alias("lines"))
     heads = written(heads.where("lines > 1"), "first-of-word")
-    few = few.where(_key_filter(heads, "code", "n"))
-    meets = (F.col("t.code") == F.col("h.code")) & (F.col("t.n") == F.col("h.n")) & (F.col("h.id") < F.col("t.id"))
+    few = few.where(_key_filter(heads, "code"))
+    meets = (F.col("t.code") == F.col("h.code")) & (F.col("h.id") < F.col("t.id"))
     near = few.alias("t").join(heads.alias("h"), meets & _may_be_alike("t", "h", similarity))
-    settled = _later_of_alike(docs, firsts, near.select(F.col("h.id").alias("earlier"), F.col("t.id").alias("later")), similarity)
+    closest = near.groupBy(F.col("t.id").alias("later"), "t.code").agg(F.max_by("h.id", _room("t", "h", similarity)).alias("earlier"))
+    settled = _later_of_alike(docs, firsts, closest, similarity)
 
     # All others are compared with every earlier line that they share a rare word with.  The smaller of two
     # sets has that word among fewer of its rarest than the larger one.  The last bit of ``key`` says
