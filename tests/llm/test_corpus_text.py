@@ -114,6 +114,25 @@ def test_long_lines_with_other_words_are_no_candidates(spark):
     assert [tuple(r) for r in pairs.select("a.line_no", "b.line_no").collect()] == [(0, 40)]
 
 
+def test_rare_words_of_lines_are_shuffled_once(spark, monkeypatch):
+    rng, plans, compare = random.Random(13), [], line_dedup._later_of_alike
+
+    def planned(docs, firsts, pairs, similarity):
+        pairs.collect()
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0])
+        return compare(docs, firsts, pairs, similarity)
+
+    monkeypatch.setattr(line_dedup, "_later_of_alike", planned)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to broadcast
+    try:
+        line_dedup.drop_repeated_lines(spark.createDataFrame([(i, " ".join(words(rng, 30)), None, None) for i in range(50)], DOCS))
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(re.findall(r"ReusedExchange \[.*\], Exchange hashpartitioning\(code#", plans[-1])) == 2, plans[-1]
+
+
 @pytest.mark.parametrize("parts", [2, 3, 4])
 def test_near_fingerprints_match_comparing_all_pairs(spark, parts):
     rng = random.Random(parts)

@@ -8,6 +8,8 @@ the words' places rule out most pairs that meet, and the rest are compared in fu
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,19 @@ def _key_filter(keys: DataFrame, *columns: str) -> Column:
     return F.getbit(F.get(bits, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
+def _spaced(text: Column) -> Column:
+    """``text`` with spaces for all white space but line breaks.  Most texts have no other, which is quick to see."""
+    other = reduce(Column.__or__, (F.contains(text, F.lit(c)) for c in WHITE_SPACE))
+    return F.when(other, F.regexp_replace(text, f"[{WHITE_SPACE}]", " ")).otherwise(text)
+
+
 def _slot(word: Column) -> Column:
     return F.hash(word).bitwiseAND(F.lit(COUNTED_HASHES - 1))
 
 
 def _word_levels(docs: DataFrame) -> Column:
     """How common words are, by hash: an array with two steps to a doubling, in the top bits of a long."""
-    words = docs.select(F.explode(F.split(F.regexp_replace("text", f"[\n{WHITE_SPACE}]", " "), " ")).alias("w"))
+    words = docs.select(F.explode(F.split(F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("w"))
     counts = words.groupBy(_slot(F.col("w")).alias("slot")).agg(F.count("*").alias("n"))
     levels = ["0"] * COUNTED_HASHES
     for slot, level in counts.select("slot", F.floor(F.log2("n") * 2)).collect():  # as many rows at any size
@@ -55,16 +63,22 @@ def _word_hashes(line: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(F.split(line, " "), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
-def _turned_bits(words: Column) -> Column:
-    """64 bits, of which each word turns one over: sets differ in at least as many words as these in bits."""
-    one, place = F.lit(1).cast("bigint"), F.lit(63)
-    return F.aggregate(words, F.lit(0).cast("bigint"), lambda found, w: found.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(place).cast("int"))))
+def _turned_bits(words: Column, half: bool = False) -> Column:
+    """64 bits, of which each word turns one over: sets differ in at least as many words as these in bits.
+
+    With ``half``, only words whose hash has the bit after those that choose the place turn one over.
+    """
+
+    def turned(found: Column, w: Column) -> Column:
+        one = F.shiftright(w, 6).bitwiseAND(F.lit(1)) if half else F.lit(1).cast("bigint")
+        return found.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int")))
+
+    return F.aggregate(words, F.lit(0).cast("bigint"), turned)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that has a word, by its place, with spaces for all white space."""
-    spaced = F.regexp_replace("text", f"[{WHITE_SPACE}]", " ")
-    docs = docs.select("doc_id", F.xxhash64("text").alias("version"), spaced.alias("text"))  # once for a text, not for each line
+    docs = docs.select("doc_id", F.xxhash64("text").alias("version"), _spaced(F.col("text")).alias("text"))  # once for a text, not for each line
     lines = docs.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(F.trim("line") != "")
 
@@ -86,13 +100,12 @@ def _word_sets(docs: DataFrame, similarity: float) -> DataFrame:
     codes = F.array_remove(F.array_distinct(F.transform(F.split("line", " "), code)), code(F.lit("")))
     sets = _lines(docs).select(*LINE, F.sort_array(codes).alias("codes"))
     first_words = F.slice("codes", 1, n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
-    half = F.filter("codes", lambda c: c.bitwiseAND(F.lit(64)) != 0)
     return sets.select(
         *LINE,
         n.alias("n"),
         F.xxhash64("codes").alias("set"),
         _turned_bits(F.col("codes")).alias("bits"),
-        F.when(n > LARGE_SET, _turned_bits(half)).alias("more"),
+        F.when(n > LARGE_SET, _turned_bits(F.col("codes"), half=True)).alias("more"),
         F.transform(first_words, lambda c: c.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
     )
 
@@ -142,6 +155,29 @@ def _later_of_alike(docs: DataFrame, firsts: DataFrame, pairs: DataFrame, simila
     return written(both.where(alike).select(F.col("later").alias("id")).distinct(), "alike-lines")
 
 
+def _sharing_a_word(lines: DataFrame, similarity: float) -> DataFrame:
+    """Keys of the ``earlier`` and the ``later`` of two lines that share a rare word and may be alike, where the later is open.
+
+    The smaller of two sets has that word among fewer of its rarest than the larger one.  Those words are
+    joined with themselves and with the others, so that every word is shuffled once.
+    """
+    rarest = (F.col("n") - _least_shared(F.col("n"), F.col("n"), similarity) + 1).cast("int")
+
+    def words(skipped: Column, most: Column) -> DataFrame:
+        found = lines.select("key", "n", "bits", "more", skipped.alias("skipped"), F.posexplode(F.slice("prefix", skipped + 1, most)).alias("at", "code"))
+        return found.withColumn("at", F.col("at") + F.col("skipped")).drop("skipped")
+
+    first, others = words(F.lit(0), rarest), words(rarest, F.size("prefix"))
+    smaller = (F.col("s.n") < F.col("l.n")) | (F.col("s.n") == F.col("l.n")) & (F.col("s.key") < F.col("l.key"))
+    earlier, later = F.least("s.key", "l.key"), F.greatest("s.key", "l.key")
+    possible = F.least(F.col("s.n") - F.col("s.at"), F.col("l.n") - F.col("l.at"))  # if this is the first word they share
+    enough = possible >= _least_shared(F.col("s.n"), F.col("l.n"), similarity)
+    is_open = later.bitwiseAND(F.lit(1)) == 1
+    meets = (F.col("s.code") == F.col("l.code")) & smaller & enough & is_open & _may_be_alike("s", "l", similarity)
+    met = (first.alias("s").join(larger.alias("l"), meets) for larger in (first, others))
+    return reduce(DataFrame.unionByName, (pairs.select(earlier.alias("earlier"), later.alias("later")) for pairs in met))
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, version, line_no`` of every line of ``docs`` that is like an earlier one.
 
@@ -167,20 +203,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     closest = near.groupBy(F.col("t.id").alias("later"), "t.code").agg(F.max_by("h.id", _room("t", "h", similarity)).alias("earlier"))
     settled = _later_of_alike(docs, firsts, closest, similarity)
 
-    # All others are compared with every earlier line that they share a rare word with.  The smaller of two
-    # sets has that word among fewer of its rarest than the larger one.  The last bit of ``key`` says
-    # whether a line is still open.
+    # All others are compared with every earlier line that they share a rare word with.  The last bit of ``key``
+    # says whether a line is still open.
     open_ids = joined.join(settled.withColumn("done", F.lit(True)), "id", "left")
     key = F.col("id") * 2 + F.col("done").isNull().cast("int")
-    words = open_ids.select(key.alias("key"), "n", "bits", "more", F.posexplode("prefix").alias("at", "code"))
-    s, l = words.where(F.col("n") - F.col("at") >= _least_shared(F.col("n"), F.col("n"), similarity)).alias("s"), words.alias("l")
-    smaller = (F.col("s.n") < F.col("l.n")) | (F.col("s.n") == F.col("l.n")) & (F.col("s.key") < F.col("l.key"))
-    earlier, later = F.least("s.key", "l.key"), F.greatest("s.key", "l.key")
-    possible = F.least(F.col("s.n") - F.col("s.at"), F.col("l.n") - F.col("l.at"))  # if this is the first word they share
-    enough = possible >= _least_shared(F.col("s.n"), F.col("l.n"), similarity)
-    is_open = later.bitwiseAND(F.lit(1)) == 1
-    met = s.join(l, (F.col("s.code") == F.col("l.code")) & smaller & enough & is_open & _may_be_alike("s", "l", similarity))
-    others = _later_of_alike(docs, firsts, met.select(F.shiftright(earlier, 1).alias("earlier"), F.shiftright(later, 1).alias("later")), similarity)
+    met = _sharing_a_word(open_ids.select(key.alias("key"), "n", "bits", "more", "prefix"), similarity)
+    others = _later_of_alike(docs, firsts, met.select(F.shiftright("earlier", 1).alias("earlier"), F.shiftright("later", 1).alias("later")), similarity)
 
     alike = firsts.join(settled.unionByName(others), "id").select(*LINE)
     first = firsts.select("set", place.alias("first"))
